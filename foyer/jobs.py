@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foyer.operators import spending
+from foyer.operators import cleaning, spending
 from foyer.sources.tables import Tables
 
 # Reporting date used when none is given.
@@ -52,3 +52,24 @@ def monthly_income_expense(spark: SparkSession, root: str) -> DataFrame:
     monthly = spending.transactions_monthly_details(
         t.ledger_entries, t.memo_rules, t.payee_rules, t.spend_categories)
     return spending.monthly_income_expense(monthly, t.bank_accounts, t.spend_categories)
+
+
+# Payee cleaning ------------------------------------------------------------
+
+def payee_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.payee_dictionary(Tables(spark, root).payee_rules)
+
+
+def match_known_payee(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cleaning.match_known_payee(t.ledger_entries, t.payee_rules).select("payee", "matched_payee")
+
+
+def clean_payee(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cleaning.clean_payee(t.ledger_entries, t.payee_rules)
+
+
+def clean_payee_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return cleaning.clean_payee_drift(t.ledger_entries, t.payee_rules)

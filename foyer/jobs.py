@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foyer.operators import cleaning, spending
+from foyer.operators import balances, budget, cleaning, loans, portfolio, spending, summary
 from foyer.sources.tables import Tables
 
 # Reporting date used when none is given.
@@ -73,3 +73,106 @@ def clean_payee(spark: SparkSession, root: str) -> DataFrame:
 def clean_payee_drift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return cleaning.clean_payee_drift(t.ledger_entries, t.payee_rules)
+
+
+# Portfolio ------------------------------------------------------------------
+
+def running_position(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.running_position(Tables(spark, root).security_trades)
+
+
+def average_unit_cost(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.average_unit_cost(Tables(spark, root).security_trades)
+
+
+def holding_intervals(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return portfolio.holding_intervals(Tables(spark, root).security_trades, as_of)
+
+
+def securities_wallet_evolution(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return portfolio.securities_wallet_evolution(t.security_trades, t.daily_bars, t.instruments, as_of)
+
+
+def portfolio_return(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return portfolio.portfolio_return(t.security_trades, t.daily_bars, as_of)
+
+
+def last_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.last_trading_days(Tables(spark, root).daily_bars)
+
+
+def month_end_holdings(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return portfolio.month_end_holdings(t.security_trades, t.daily_bars, t.instruments, as_of)
+
+
+def monthly_holdings_value(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return portfolio.monthly_holdings_value(month_end_holdings(spark, root, as_of))
+
+
+def price_fetch_windows(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return portfolio.price_fetch_windows(t.instruments, t.security_trades, t.daily_bars, as_of)
+
+
+def securities_to_enrich(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.securities_to_enrich(Tables(spark, root).instruments)
+
+
+# Balances -------------------------------------------------------------------
+
+def latest_balance(spark: SparkSession, root: str) -> DataFrame:
+    return balances.latest_balance(Tables(spark, root).balance_snapshots)
+
+
+def month_spine(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.month_spine(t.balance_snapshots, t.ledger_entries)
+
+
+def monthly_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    return balances.monthly_net_flow(Tables(spark, root).ledger_entries)
+
+
+def balance_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.balance_history(t.balance_snapshots, t.ledger_entries,
+                                    monthly_holdings_value(spark, root, as_of))
+
+
+# Recurring plans --------------------------------------------------------------
+
+def expand_plans(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return budget.expand_plans(Tables(spark, root).recurring_plans, as_of)
+
+
+def match_planned_payments(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return budget.match_planned_payments(t.recurring_plans, t.ledger_entries, as_of)
+
+
+def planned_transactions_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return budget.planned_transactions_history(t.recurring_plans, t.ledger_entries, as_of)
+
+
+# Loans ----------------------------------------------------------------------
+
+def deferral_years(spark: SparkSession, root: str) -> DataFrame:
+    return loans.deferral_years(Tables(spark, root).loan_terms)
+
+
+def amortization_table(spark: SparkSession, root: str) -> DataFrame:
+    return loans.amortization_table(Tables(spark, root).loan_terms)
+
+
+# Net-worth summary -------------------------------------------------------------
+
+def global_finance_data_15_month(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    history = balance_history(spark, root, as_of)
+    income_expense = monthly_income_expense(spark, root)
+    schedule = loans.amortization_table(t.loan_terms)
+    return summary.global_finance_data(history, income_expense, schedule, as_of)

@@ -12,7 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foyer.operators import balances, budget, cleaning, loans, portfolio, spending, summary
+from foyer.operators import balances, budget, cleaning, loaders, loans, portfolio, spending, statements, summary
+from foyer.plans import ingest
+from foyer.plans.store import Store
+from foyer.session import run_dir
+from foyer.sources import broker, inbox, market, ofx
 from foyer.sources.tables import Tables
 
 # Reporting date used when none is given.
@@ -176,3 +180,176 @@ def global_finance_data_15_month(spark: SparkSession, root: str, as_of: dt.date
     income_expense = monthly_income_expense(spark, root)
     schedule = loans.amortization_table(t.loan_terms)
     return summary.global_finance_data(history, income_expense, schedule, as_of)
+
+
+# Inbox readers ----------------------------------------------------------------
+
+def scan_inbox(spark: SparkSession, root: str) -> DataFrame:
+    return inbox.scan_inbox(Tables(spark, root).landed_files)
+
+
+def file_status(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.file_status(Tables(spark, root).landed_files)
+
+
+def ofx_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return ofx.ofx_accounts(Tables(spark, root).landed_files)
+
+
+def ofx_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return ofx.ofx_transactions(Tables(spark, root).landed_files)
+
+
+def broker_rows(spark: SparkSession, root: str) -> DataFrame:
+    return broker.broker_rows(Tables(spark, root).landed_files).drop("account_id")
+
+
+def broker_account_id(spark: SparkSession, root: str) -> DataFrame:
+    return broker.broker_account_id(Tables(spark, root).landed_files)
+
+
+def normalize_quotes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return market.normalize_quotes(t.landed_files, t.instruments)
+
+
+def normalize_security_info(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return market.normalize_security_info(t.landed_files, portfolio.securities_to_enrich(t.instruments))
+
+
+def derive_account_types(spark: SparkSession, root: str) -> DataFrame:
+    return statements.derive_account_types(ofx.ofx_accounts(Tables(spark, root).landed_files))
+
+
+def derive_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return statements.derive_accounts(ofx.ofx_accounts(Tables(spark, root).landed_files))
+
+
+def derive_banks(spark: SparkSession, root: str) -> DataFrame:
+    return statements.derive_banks(ofx.ofx_accounts(Tables(spark, root).landed_files))
+
+
+def derive_currencies(spark: SparkSession, root: str) -> DataFrame:
+    return statements.derive_currencies(ofx.ofx_accounts(Tables(spark, root).landed_files))
+
+
+def normalize_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return statements.normalize_transactions(ofx.ofx_transactions(t.landed_files), t.payee_rules)
+
+
+def derive_broker_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return statements.derive_broker_accounts(broker.broker_account_id(Tables(spark, root).landed_files))
+
+
+def derive_securities(spark: SparkSession, root: str) -> DataFrame:
+    return statements.derive_securities(broker.broker_rows(Tables(spark, root).landed_files))
+
+
+def parse_amount(spark: SparkSession, root: str) -> DataFrame:
+    return broker.operation_rows(Tables(spark, root).landed_files).select("path", "line", "net_amount", "fees")
+
+
+def classify_operations(spark: SparkSession, root: str) -> DataFrame:
+    return broker.operation_rows(Tables(spark, root).landed_files).select("path", "line", "operation_type")
+
+
+def price_operations(spark: SparkSession, root: str) -> DataFrame:
+    return broker.operation_rows(Tables(spark, root).landed_files).select(
+        "path", "line", "operation_type", "quantity", "net_amount", "fees", "gross_amount", "net_unit_price",
+        "gross_unit_price")
+
+
+# Loads (the rows each load would insert) -----------------------------------------
+
+def _accepted_statements(t: Tables) -> DataFrame:
+    return ofx.ofx_accounts(ingest.accepted_files(t.landed_files))
+
+
+def load_account_types(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_account_types(_accepted_statements(t), t.bank_accounts)
+
+
+def load_banks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_banks(_accepted_statements(t), t.bank_accounts)
+
+
+def load_currencies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_currencies(_accepted_statements(t), t.bank_accounts)
+
+
+def load_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_accounts(_accepted_statements(t), t.bank_accounts)
+
+
+def load_balances(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_balances(_accepted_statements(t), t.balance_snapshots)
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return loaders.assign_ids(load_balances(spark, root))
+
+
+def load_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    normalized = statements.normalize_transactions(
+        ofx.ofx_transactions(ingest.accepted_files(t.landed_files)), t.payee_rules)
+    return loaders.load_transactions(normalized, t.ledger_entries)
+
+
+def _accepted_operations(t: Tables) -> DataFrame:
+    return broker.operation_rows(ingest.accepted_files(t.landed_files))
+
+
+def load_securities(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_securities(_accepted_operations(t), t.instruments)
+
+
+def load_security_operations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_security_operations(_accepted_operations(t), t.security_trades)
+
+
+def load_security_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loaders.load_security_prices(market.normalize_quotes(t.landed_files, t.instruments), t.daily_bars)
+
+
+def update_security_info(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    to_enrich = portfolio.securities_to_enrich(t.instruments)
+    info = market.normalize_security_info(t.landed_files, to_enrich)
+    return loaders.update_security_info(t.instruments, info, to_enrich)
+
+
+# Flows (each run writes into a new store folder over the given tables) -------------
+
+def _store(spark: SparkSession, root: str, label: str) -> Store:
+    return Store(spark, root, run_dir(spark, label))
+
+
+def ingest_bank_statements(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "statements")
+    return ingest.ingest_bank_statements(store, store.read("landed_files"))
+
+
+def ingest_broker_exports(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root, "exports")
+    return ingest.ingest_broker_exports(store, store.read("landed_files"))
+
+
+def refresh_market_data(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    store = _store(spark, root, "market")
+    return ingest.refresh_market_data(store, store.read("landed_files"), as_of)
+
+
+def process_inbox(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    store = _store(spark, root, "inbox")
+    return ingest.process_inbox(store, store.read("landed_files"), as_of)

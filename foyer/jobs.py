@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foyer.operators import balances, budget, cleaning, loaders, loans, portfolio, spending, statements, summary
-from foyer.plans import ingest
+from foyer.operators import (balances, budget, cleaning, constraints, loaders, loans, portfolio, spending, statements,
+                             summary)
+from foyer.plans import ingest, reports
 from foyer.plans.store import Store
 from foyer.session import run_dir
 from foyer.sources import broker, inbox, market, ofx
@@ -353,3 +354,12 @@ def refresh_market_data(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 def process_inbox(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     store = _store(spark, root, "inbox")
     return ingest.process_inbox(store, store.read("landed_files"), as_of)
+
+
+def publish_reports(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.publish_reports(_store(spark, root, "reports"), as_of)
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return constraints.check_store({name: getattr(t, name) for name in constraints.RULES})

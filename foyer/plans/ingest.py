@@ -28,7 +28,7 @@ FAILED = "failed"
 
 def _hashed_id(*cols: Column) -> Column:
     """Negative surrogate id from a hash of the natural key; stored sequences are positive."""
-    return -(F.xxhash64(*cols) & F.lit(0x7FFFFFFFFFFFFFFF)) - 1
+    return -F.xxhash64(*cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) - 1
 
 
 def file_status(landed: DataFrame) -> DataFrame:

@@ -106,9 +106,20 @@ class Store:
 
     def _write(self, name: str, df: DataFrame, kind: str, label: str) -> str:
         path = f"{self.root}/{name}/{self._next_sequence(name):08d}-{kind}-{label}"
-        conform(df, self.schema(name)).write.mode("overwrite").parquet(path)
+        try:
+            df = conform(df, self.schema(name))
+        except KeyError:
+            pass  # a table of its own schema, such as a published report
+        df.write.mode("overwrite").parquet(path)
         return path
 
+    def appended(self, name: str) -> DataFrame:
+        """Rows this store has appended to a table (all committed appends)."""
+        paths = [p for _, kind, p in self._entries(name) if kind == "append"]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema(name))
+        return self.spark.read.parquet(*paths)
+
     def append(self, name: str, df: DataFrame, label: str = "load") -> DataFrame:
         """Append rows to a table in one committed step; returns the rows as written."""
         path = self._write(name, df, "append", label)

@@ -106,9 +106,12 @@ def settle_dues(dues: DataFrame, payments: DataFrame) -> DataFrame:
         F.struct("date", "transaction_id", F.col("paid_amount").cast("decimal(18,2)").alias("paid_amount"),
                  "total_paid_amount").alias("payment"))
     series = due_rows.unionByName(pay_rows)
-    after = Window.partitionBy("plan_id").orderBy("level", "kind", "pay_date", "pay_id").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    settled = series.withColumn("settled_by", F.first("payment", ignorenulls=True).over(after))
+    # Scanning the series backwards, the next payment is the last one seen so
+    # far: a running frame, linear in the plan's history.
+    backwards = Window.partitionBy("plan_id").orderBy(
+        F.desc("level"), F.desc("kind"), F.desc_nulls_last("pay_date"), F.desc_nulls_last("pay_id")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    settled = series.withColumn("settled_by", F.last("payment", ignorenulls=True).over(backwards))
     return settled.filter(F.col("kind") == 0).select("plan_id", "due.*", "settled_by")
 
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foyer.llm.common import written
 
 
+def _joined(edges: DataFrame, least: DataFrame, which: Column) -> DataFrame:
+    """Link the far end of each chosen edge to the least neighbour of its near end."""
+    near, far = edges.alias("e"), least.alias("l")
+    return near.join(far, (F.col("e.a") == F.col("l.a")) & which).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (columns ``a`` and ``b``) with the smallest node it is connected to.
 
@@ -21,10 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = _joined(both, least, F.col("b") > F.col("e.a"))
         larger = larger.unionByName(least.filter("a > least").select("a", F.col("least").alias("b"))).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        smaller = _joined(larger, least, F.col("b") > F.col("least"))
         edges = written(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(found) == state:

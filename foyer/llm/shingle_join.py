@@ -5,10 +5,12 @@ first, bucket by bucket, and put in the order of rarity. A set enters the index
 its rarest shingles alone, and most sets don't enter at all: too many of their
 shingles are their own.
 
-Each index list has a leading set. Every member is compared with one leader, and a
-similar member takes over the leader's answers: the two are connected, so members of
-one group are never compared with each other. Of the pairs that remain, the distances
-to the leader (a metric), the lengths and the positions in the lists skip whole blocks.
+Each index list has a leading set and falls into small blocks. Every set is first
+compared with one leader and with the members of its blocks. Similar sets share their
+answers from then on: they form a group, and members of one group are never compared
+again. Of the pairs that remain between groups, most are skipped by the sets' sizes, by
+the positions in the lists, by small bitmaps, and by the distances to a common leader (Jaccard distance
+is a metric).
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from foyer.llm.components import connected_components
 from foyer.llm.words import batches, mix, shingle_hashes, word_hashes
 
 SHINGLES_PER_BUCKET = 2_000_000
+FLIPS = 256  # bits of a set's bitmap, of which every shared shingle flips one
+BLOCK_MEMBERS = 4  # of an index list, compared with each other at first
 LOW = np.uint64((1 << 48) - 1)
 PACKED = "bucket int, sets binary, sizes binary, counts binary, low binary, high binary"
 
@@ -125,18 +129,18 @@ def _index(share: tuple[int, int]) -> Callable[[pd.DataFrame], pd.DataFrame]:
         can = found >= needed
         keep = can[owner]
         owner, codes, held = owner[keep], codes[keep], held[keep]
+        place = np.cumsum(can)[owner] - 1
+        flips = np.bincount(place * FLIPS + (mix(codes.view(np.uint64)) % np.uint64(FLIPS)).astype(np.int64),
+                            minlength=can.sum() * FLIPS).reshape(-1, FLIPS) % 2
+        bits = np.packbits(flips.astype(np.uint8), axis=1).view(np.int64)
         order = np.lexsort((codes, held, owner))
         cut = np.split(codes[order], np.cumsum(found[can])[:-1]) if can.any() else []
-        return pd.DataFrame({"set_id": ids[can], "n": size[can], "shingles": cut,
+        return pd.DataFrame({"set_id": ids[can], "n": size[can], "shingles": cut, "bits": list(bits),
                              "indexed": (found - needed + 1)[can].astype(np.int32)})
 
     return index
 
 
-def _common(a: str, b: str) -> Column:
-    return F.size(F.array_intersect(a, b)).cast("long")
-
-
 def _linked(common: Column, union: Column, share: tuple[int, int]) -> Column:
     return common * share[1] >= union * share[0]
 
@@ -145,45 +149,69 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the sizes of intersection and union to pairs ``a``, ``b``."""
     left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("shingles").alias("sb"))
-    return pairs.join(left, "a").join(right, "b").withColumn("common", _common("sa", "sb")).select(
-        "a", "b", "common", (F.col("na") + F.col("nb") - F.col("common")).alias("union"))
+    common = F.size(F.array_intersect("sa", "sb")).cast("long")
+    return pairs.join(left, "a").join(right, "b").withColumn("common", common).select(
+        *pairs.columns, "common", (F.col("na") + F.col("nb") - F.col("common")).alias("union"))
+
+
+def _may_link(share: tuple[int, int]) -> Column:
+    """Whether two entries ``a`` and ``b`` of one list can be similar, by their sets' sizes, positions and bitmaps."""
+    needed = (F.col("a.n") + F.col("b.n")) * share[0] / (share[0] + share[1]) - 1e-6
+    before = F.least("a.at", "b.at")
+    after = F.least(F.col("a.shared") - F.col("a.at"), F.col("b.shared") - F.col("b.at"))
+    # Two bitmaps differ in no more bits than the sets have different shingles.
+    different = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(FLIPS // 64))
+    return (before + after >= needed) & (
+        F.least("a.n", "b.n") * share[1] >= F.greatest("a.n", "b.n") * share[0]) & (
+        different <= F.col("a.shared") + F.col("b.shared") - 2 * needed)
 
 
 def linked_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     """Connected components of indexed sets (``set_id``, ``n``, ``shingles``, ``indexed``): ``node``, ``component``."""
-    lists = written(sets.select("set_id", "n", F.size("shingles").alias("shared"), F.posexplode(
+    lists = written(sets.select("set_id", "n", "bits", F.size("shingles").alias("shared"), F.posexplode(
         F.slice("shingles", F.lit(1), F.col("indexed"))).alias("at", "shingle")), "shingle-lists")
-    leaders = lists.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("members")).filter(
-        "members > 1").drop("members")
+    heads = lists.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("members")).filter(
+        "members > 1")
+    led = lists.join(heads, "shingle")
     # One leader for each set: the smallest that leads one of its lists.
-    led = lists.join(leaders, "shingle").groupBy("set_id").agg(F.min("leader").alias("b"))
-    compared = written(_compare(led.filter("set_id <> b").select(F.col("set_id").alias("a"), "b"), sets), "led-sets")
-    links = compared.filter(_linked(F.col("common"), F.col("union"), share)).select("a", "b")
-    groups = connected_components(links)
-    # Sets of one list that are in different groups by now, unless their distances to one leader rule a link out.
-    away = compared.select(F.col("a").alias("set_id"), F.col("b").alias("leader"),
-                           (1 - F.col("common") / F.col("union")).alias("away"))
+    leaders = led.groupBy("set_id").agg(F.min("leader").alias("b")).filter("set_id <> b").select(
+        F.col("set_id").alias("a"), "b", F.lit(True).alias("is_leader"))
+    # Every list falls into small blocks; the members of a block are compared with each other.
+    block = F.pmod(F.xxhash64("set_id", "shingle"), F.ceil(F.col("members") / BLOCK_MEMBERS))
+    blocks = led.select("shingle", block.alias("block"), "set_id", "n", "bits", "shared", "at")
+    a, b = blocks.alias("a"), blocks.alias("b")
+    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") == F.col("b.block"))
+                  & (F.col("a.set_id") > F.col("b.set_id")) & _may_link(share)).select(
+        F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"), F.lit(False).alias("is_leader"))
+    first = leaders.unionByName(near).groupBy("a", "b").agg(F.max("is_leader").alias("is_leader"))
+    compared = written(_compare(first, sets), "first-pairs")
+    groups = connected_components(compared.filter(_linked(F.col("common"), F.col("union"), share)).select("a", "b"))
+    # Members of one list that are in different groups by now, unless their distances to one leader rule a link out.
+    away = compared.filter("is_leader").select(F.col("a").alias("set_id"), F.col("b").alias("leader"),
+                                               (1 - F.col("common") / F.col("union")).alias("away"))
     known = lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").join(away, "set_id", "left").select(
-        "shingle", "set_id", "n", "shared", "at", F.coalesce("component", "set_id").alias("component"),
+        "shingle", "set_id", "n", "bits", "shared", "at", F.coalesce("component", "set_id").alias("component"),
         F.coalesce("leader", "set_id").alias("leader"), F.coalesce("away", F.lit(0.0)).alias("away"))
     known = written(known, "grouped-lists")
-    mixed = known.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("other")).filter(
-        "main <> other").select("shingle", "main")
+    # The largest group of a list is ``main``; everything outside it is compared with the other groups.
+    mixed = known.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups")).filter(
+        "groups > 1").select("shingle", F.col("most.component").alias("main"))
     rest = known.join(mixed, "shingle")
     a, b = rest.filter("component <> main").alias("a"), rest.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    needed = total * share[0] / (share[0] + share[1]) - 1e-6
-    before = F.least("a.at", "b.at")
-    after = F.least(F.col("a.shared") - F.col("a.at"), F.col("b.shared") - F.col("b.at"))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                   & (F.least("a.n", "b.n") * share[1] >= F.greatest("a.n", "b.n") * share[0])
-                   & (before + after >= needed)
+                   & _may_link(share)
                    & ((F.col("a.leader") != F.col("b.leader"))
                       | (F.abs(F.col("a.away") - F.col("b.away")) <= 1 - share[0] / share[1] + 1e-6))).select(
         F.greatest("a.set_id", "b.set_id").alias("a"), F.least("a.set_id", "b.set_id").alias("b")).distinct()
     more = _compare(written(pairs, "set-pairs"), sets).filter(_linked(F.col("common"), F.col("union"), share))
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
-        more.select("a", "b")))
+    # The new links join whole groups, so only the groups' names need to be connected.
+    name = groups.select("node", "component")
+    ends = more.select("a", "b").join(name.toDF("a", "ca"), "a", "left").join(name.toDF("b", "cb"), "b", "left")
+    bridges = connected_components(ends.select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
+    joined = groups.join(bridges.toDF("component", "whole"), "component", "left").select(
+        "node", F.coalesce("whole", "component").alias("component"))
+    return joined.unionByName(bridges.join(groups.select("node"), "node", "left_anti"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, share: tuple[int, int] = (80, 100), id_col: str = "doc_id",
@@ -207,7 +235,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: tuple[int, int] =
     buckets = 1 + total // SHINGLES_PER_BUCKET
     shared = _spread(docs, words, buckets, id_col, text_col).groupBy("bucket").applyInPandas(_shared(buckets), PACKED)
     sets = written(shared.groupBy("bucket").applyInPandas(
-        _index(share), "set_id long, n long, shingles array<long>, indexed int"), "indexed-sets")
+        _index(share), "set_id long, n long, shingles array<long>, bits array<long>, indexed int"), "indexed-sets")
     groups = linked_sets(sets, share)
     first = described.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     placed = first.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(

@@ -24,7 +24,6 @@ from foyer.llm.common import written
 DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds the dictionary
 FRAME_END = "P*M\x18\0\0\0\0"  # a skippable frame without content
 SMALL_PAYLOAD = 100  # bytes; a shorter payload is always stored in full
-ARCHIVE_BYTES = 32 << 20  # payload bytes in one archive, on average
 SAMPLE_PAGES = 400  # payloads from which the dictionary is made, at most
 DICTIONARY_BYTES = 32 << 10
 STEP = 1 << 16
@@ -135,8 +134,8 @@ def make_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(x[:1000] for x in samples)[-DICTIONARY_BYTES:]
 
 
-def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write marked pages (see ``mark_revisits``) as archives of about ``archive_bytes`` into a new folder.
+def write_archives(pages: DataFrame, folder: str) -> None:
+    """Write marked pages (see ``mark_revisits``) into a new folder, one archive for each partition.
 
     The dictionary is made from at most ``SAMPLE_PAGES`` payloads. It affects
     only the archives' size.
@@ -144,7 +143,6 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     sample = pages.filter("payload_bytes >= 100 AND payload IS NOT NULL").select(
         F.substring("payload", 1, 20_000).alias("payload")).limit(SAMPLE_PAGES)
     dictionary = make_dictionary([bytes(r.payload) for r in sample.collect()])
-    total = pages.agg(F.sum(F.length("payload"))).first()[0] or 0
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -162,8 +160,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
                     int(size), None if payload is None else bytes(payload))))
             yield pd.DataFrame({"frame": made})
 
-    dealt = pages.repartition(1 + int(total) // archive_bytes)
-    dealt.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option(
+    pages.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option(
         "lineSep", FRAME_END).text(folder)
 
 

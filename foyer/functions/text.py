@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # Lower-case Latin letters that carry a diacritic with a canonical
 # decomposition, and the base letter each one folds to (same positions).
-ACCENTED = "àáâãäåāăąçćĉċčďèéêëēĕėęěĝğġģĥìíîïĩīĭįĵķĺļľñńņňòóôõöōŏőŕŗřśŝşšţťùúûüũūŭůűųŵýÿŷźżž"
-UNACCENTED = "aaaaaaaaacccccdeeeeeeeeegggghiiiiiiiijklllnnnnoooooooorrrssssttuuuuuuuuuuwyyyzzz"
+ACCENTED = "àáâãäåāăąçćĉċčďèéêëēĕėęěĝğġģĥìíîïĩīĭįĵķĺļľñńņňòóôõöōŏőŕŗřśŝşšșţťțùúûüũūŭůűųŵýÿŷźżž"
+UNACCENTED = "aaaaaaaaacccccdeeeeeeeeegggghiiiiiiiijklllnnnnoooooooorrrssssstttuuuuuuuuuuwyyyzzz"
+# Accents stored as separate marks after their letter; folding drops them.
+MARKS = "".join(map(chr, range(0x300, 0x370)))
 
 # White space as Python's str methods see it: Unicode White_Space plus the
 # four ASCII information separators.  Java's (?U)\s covers the first part.
@@ -42,7 +44,7 @@ def _java(pattern: str) -> str:
 def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive comparison key (lower case, no accents)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), ACCENTED, UNACCENTED)
+    return F.translate(F.lower(c), ACCENTED + MARKS, UNACCENTED)
 
 
 def collapse_spaces(col: Column) -> Column:
@@ -74,22 +76,20 @@ def strip_label_noise(normalized: Column) -> Column:
 
 
 def unescape(col: Column) -> Column:
-    """Decode character entities, leaving text without '&' untouched."""
-    s = col
-    numeric_split = (r"(?=&#[0-9]{1,5};)|(?<=&#[0-9]{1,5};)"
-                     r"|(?=&#[xX][0-9a-fA-F]{1,4};)|(?<=&#[xX][0-9a-fA-F]{1,4};)")
-    parts = F.split(s, numeric_split)
+    """Decode each character entity once, leaving text without '&' untouched."""
+    entity = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|lt|gt|quot|apos|nbsp|amp);"
+    named = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": "\u00a0", "&amp;": "&"}
+    parts = F.split(col, f"(?={entity})|(?<={entity})")
 
     def piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^&#([0-9]{1,5});$", 1)
-        hx = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,4});$", 1)
-        from_dec = F.decode(F.unhex(F.lpad(F.hex(dec.cast("int")), 4, "0")), "UTF-16BE")
-        from_hex = F.decode(F.unhex(F.lpad(hx, 4, "0")), "UTF-16BE")
-        return F.when(dec != "", from_dec).when(hx != "", from_hex).otherwise(p)
-
-    numeric = F.array_join(F.transform(parts, piece), "")
-    decoded = F.when(s.contains("&#"), numeric).otherwise(s)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-                         ("&nbsp;", "\u00a0"), ("&amp;", "&")):
-        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
-    return F.when(s.contains("&"), decoded).otherwise(s)
+        digits = F.regexp_extract(p, r"^&#([0-9]{1,7});$", 1)
+        hex_digits = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1)
+        code = F.when(digits != "", digits.try_cast("int")).when(hex_digits != "", F.conv(hex_digits, 16, 10).cast("int"))
+        # Surrogates and numbers past the last character stand for nothing and stay as they are.
+        sound = (code > 0) & (code < 0x110000) & ~code.between(0xD800, 0xDFFF)
+        out = F.when(sound, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        for written, char in named.items():
+            out = out.when(p == written, F.lit(char))
+        return out.otherwise(p)
+
+    return F.when(col.contains("&"), F.array_join(F.transform(parts, piece), "")).otherwise(col)

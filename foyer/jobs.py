@@ -190,7 +190,12 @@ def scan_inbox(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_status(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.file_status(Tables(spark, root).landed_files)
+    """Outcome of each inbox file, recorded in a store with the file's content and counted per outcome."""
+    store = _store(spark, root, "status")
+    landed = store.read("landed_files")
+    recorded = ingest.record_status(store, landed, ingest.file_status(landed), "status")
+    store.append("file_counts", recorded.groupBy("kind", "outcome").count())
+    return recorded.select("path", "kind", "outcome", "error")
 
 
 def ofx_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -262,72 +267,90 @@ def price_operations(spark: SparkSession, root: str) -> DataFrame:
         "gross_unit_price")
 
 
-# Loads (the rows each load would insert) -----------------------------------------
+# Loads (each appends to a store over the given tables and returns the new rows) ----
 
-def _accepted_statements(t: Tables) -> DataFrame:
-    return ofx.ofx_accounts(ingest.accepted_files(t.landed_files))
+def _load_store(spark: SparkSession, root: str, store_dir: str | None) -> Store:
+    """The store to load into: ``store_dir`` if given, so that a load can be repeated or resumed there."""
+    return Store(spark, root, store_dir or run_dir(spark, "load"))
 
 
-def load_account_types(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_account_types(_accepted_statements(t), t.bank_accounts)
+def _accepted_statements(store: Store) -> DataFrame:
+    return ofx.ofx_accounts(ingest.accepted_files(store.read("landed_files")))
 
 
-def load_banks(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_banks(_accepted_statements(t), t.bank_accounts)
+def _accepted_operations(store: Store) -> DataFrame:
+    return broker.operation_rows(ingest.accepted_files(store.read("landed_files")))
 
 
-def load_currencies(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_currencies(_accepted_statements(t), t.bank_accounts)
+def load_account_types(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    return store.append("account_types", loaders.load_account_types(
+        _accepted_statements(store), ingest.known_dimensions(store)))
 
 
-def load_accounts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_accounts(_accepted_statements(t), t.bank_accounts)
+def load_banks(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    return store.append("banks", loaders.load_banks(_accepted_statements(store), ingest.known_dimensions(store)))
 
 
-def load_balances(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_balances(_accepted_statements(t), t.balance_snapshots)
+def load_currencies(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    return store.append("currencies", loaders.load_currencies(
+        _accepted_statements(store), ingest.known_dimensions(store)))
 
 
-def assign_ids(spark: SparkSession, root: str) -> DataFrame:
-    return loaders.assign_ids(load_balances(spark, root))
+def load_accounts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    blocks = _accepted_statements(store).checkpoint()
+    new = loaders.load_accounts(blocks, store.read("bank_accounts")).checkpoint()
+    store.append("bank_accounts", ingest.account_rows(new, blocks))
+    return new
 
 
-def load_transactions(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    normalized = statements.normalize_transactions(
-        ofx.ofx_transactions(ingest.accepted_files(t.landed_files)), t.payee_rules)
-    return loaders.load_transactions(normalized, t.ledger_entries)
+def load_balances(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    return ingest.append_balances(store, _accepted_statements(store)).select("account_id", "date", "value")
 
 
-def _accepted_operations(t: Tables) -> DataFrame:
-    return broker.operation_rows(ingest.accepted_files(t.landed_files))
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    store = _load_store(spark, root, None)
+    stored = store.read("balance_snapshots")
+    return loaders.assign_ids(loaders.load_balances(_accepted_statements(store), stored), stored)
 
 
-def load_securities(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_securities(_accepted_operations(t), t.instruments)
+def load_transactions(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    normalized = statements.normalize_transactions(
+        ofx.ofx_transactions(ingest.accepted_files(store.read("landed_files"))), store.read("payee_rules"))
+    new = loaders.load_transactions(normalized, store.read("ledger_entries"))
+    return store.append("ledger_entries", new).select(*new.columns)
 
 
-def load_security_operations(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_security_operations(_accepted_operations(t), t.security_trades)
+def load_securities(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    new = loaders.load_securities(_accepted_operations(store), store.read("instruments"))
+    return store.append("instruments", new).select(*new.columns)
 
 
-def load_security_prices(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return loaders.load_security_prices(market.normalize_quotes(t.landed_files, t.instruments), t.daily_bars)
+def load_security_operations(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    new = loaders.load_security_operations(_accepted_operations(store), store.read("security_trades"))
+    return store.append("security_trades", ingest.with_operation_ids(new)).select(*new.columns)
 
 
-def update_security_info(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    to_enrich = portfolio.securities_to_enrich(t.instruments)
-    info = market.normalize_security_info(t.landed_files, to_enrich)
-    return loaders.update_security_info(t.instruments, info, to_enrich)
+def load_security_prices(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    quotes = market.normalize_quotes(store.read("landed_files"), store.read("instruments"))
+    new = loaders.load_security_prices(quotes, store.read("daily_bars"))
+    return store.append("daily_bars", ingest.with_bar_ids(new)).select(*new.columns)
+
+
+def update_security_info(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    store = _load_store(spark, root, store_dir)
+    instruments = store.read("instruments")
+    to_enrich = portfolio.securities_to_enrich(instruments)
+    info = market.normalize_security_info(store.read("landed_files"), to_enrich)
+    return store.replace("instruments", loaders.update_security_info(instruments, info, to_enrich))
 
 
 # Flows (each run writes into a new store folder over the given tables) -------------

@@ -31,18 +31,18 @@ class Rules:
 RULES = {
     "bank_accounts": Rules(
         key=("id",), not_null=("id", "name", "account_type", "currency", "is_checking_account"), unique=(("id",),),
-        max_length={"name": 255, "account_type": 255, "currency": 10}),
+        max_length={"name": 128, "account_type": 45, "abbreviation": 16}),
     "ledger_entries": Rules(
         key=("id",), not_null=("id", "account_id", "date", "amount", "is_expense", "user_ignore_transaction"),
         unique=(("id",),), foreign=(("account_id", "bank_accounts", "id"),),
-        max_length={"payee": 255, "clean_payee": 255, "memo": 255},
+        max_length={"payee": 256, "clean_payee": 128, "memo": 256},
         checks={"amount is not negative": "amount >= 0"}),
     "balance_snapshots": Rules(
         key=("id",), not_null=("id", "account_id", "date", "value"), unique=(("id",), ("account_id", "date")),
         foreign=(("account_id", "bank_accounts", "id"),)),
     "instruments": Rules(
         key=("isin",), not_null=("isin", "ticker", "name", "type", "currency"), unique=(("isin",),),
-        max_length={"isin": 12, "ticker": 20, "name": 255},
+        max_length={"isin": 12, "ticker": 32, "name": 128, "type": 32, "market": 64},
         checks={"isin has 12 characters": "length(isin) = 12"}),
     "security_trades": Rules(
         key=("id",), not_null=("id", "date", "isin", "operation_type", "quantity", "net_amount", "gross_amount",

@@ -70,19 +70,22 @@ def load_balances(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
     return first.join(snapshots.select("account_id", "date"), ["account_id", "date"], "left_anti")
 
 
-def assign_ids(new_rows: DataFrame, keys: tuple[str, str] = ("account_id", "date")) -> DataFrame:
-    """Surrogate ids for new (account, day) rows that never collide with stored ids.
+def assign_ids(new_rows: DataFrame, stored: DataFrame, keys: tuple[str, str] = ("account_id", "date")) -> DataFrame:
+    """Surrogate ids for new (account, day) rows that never collide with the ids in ``stored``.
 
     The id encodes the key itself: ``-(account_id * 2^16 + days since 1970) - 1``.
-    It is negative, so it cannot meet the positive sequence of stored ids, it
-    is the same on every rerun, and two keys never share it.  Keys outside the
-    encodable range (account ids of 2^46 or more, dates outside 1970-2149) get
-    NULL; ``check_constraints`` rejects NULL and duplicate ids before a load.
+    It is negative, so it cannot meet the positive sequence of stored ids, it is
+    the same on every rerun, and two keys never share it. The few keys that don't
+    fit (account ids of 2^46 or more, dates outside 1970-2149) are numbered in
+    their order, downwards from -2^62 or from the smallest stored id below that.
     """
     account, day = F.col(keys[0]), F.datediff(F.col(keys[1]), F.lit("1970-01-01").cast("date"))
-    encodable = (account >= 0) & (account < F.lit(1 << 46)) & (day >= 0) & (day < 1 << 16)
-    encoded = F.when(encodable, -(account * F.lit(1 << 16) + day) - 1).cast("bigint")
-    return new_rows.select(*keys, encoded.alias("id"))
+    fits = (account >= 0) & (account < F.lit(1 << 46)) & (day >= 0) & (day < 1 << 16)
+    encoded = (-(account * F.lit(1 << 16) + day) - 1).cast("bigint")
+    lowest = stored.agg(F.least(F.min("id"), F.lit(-(1 << 62))).alias("lowest"))
+    numbered = new_rows.filter(~fits).select(*keys, F.row_number().over(Window.orderBy(*keys)).alias("number"))
+    rest = numbered.crossJoin(F.broadcast(lowest)).select(*keys, (F.col("lowest") - F.col("number")).alias("id"))
+    return new_rows.filter(fits).select(*keys, encoded.alias("id")).unionByName(rest)
 
 
 def load_transactions(normalized: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -137,10 +140,10 @@ def update_security_info(instruments: DataFrame, info: DataFrame, to_enrich: Dat
     the profile's (kept when that is NULL) and ``market`` the profile's.
     """
     pending = to_enrich.select("isin", F.lit(True).alias("pending"))
-    profile = info.select(F.lower("ticker").alias("ticker_key"), F.col("type").alias("new_type"),
+    profile = info.select(F.col("ticker").alias("ticker_key"), F.col("type").alias("new_type"),
                           F.col("market").alias("new_market"), F.lit(True).alias("has_profile"))
     joined = (instruments.join(pending, ["isin"], "left")
-              .join(profile, F.lower(instruments["ticker"]) == F.col("ticker_key"), "left"))
+              .join(profile, instruments["ticker"] == F.col("ticker_key"), "left"))
     update = F.coalesce(F.col("pending"), F.lit(False)) & F.coalesce(F.col("has_profile"), F.lit(False))
     return joined.select(
         "isin", "ticker", "name",

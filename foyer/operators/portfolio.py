@@ -112,7 +112,7 @@ def _positions_with_cost(trades: DataFrame, as_of: dt.date) -> DataFrame:
 
 def _exact_ratio(numerator: Column, denominator: Column) -> Column:
     """Decimal ratio with 12 decimal places, so rounding to 4 places is exact."""
-    return F.try_divide(numerator.cast("decimal(30,4)"), F.nullif(denominator, F.lit(0)).cast("decimal(12,0)"))
+    return F.try_divide(numerator.cast("decimal(30,4)"), F.nullif(denominator, F.lit(0)).cast("decimal(18,0)"))
 
 
 def _interval_quotes(intervals: DataFrame, bars: DataFrame) -> DataFrame:
@@ -156,10 +156,9 @@ def _round_money(c: Column) -> Column:
 
 def portfolio_return_from(valued: DataFrame) -> DataFrame:
     """Cost-weighted gain rate of the whole portfolio per quote day and its daily change."""
-    has_cost = F.col("cost").isNotNull() & F.col("gain_rate").isNotNull()
+    # A position without a close price adds no gain, but its cost counts.
     per_day = valued.groupBy("date").agg(
-        F.sum(F.when(has_cost, F.col("cost") * F.col("gain_rate"))).alias("weighted"),
-        F.sum(F.when(has_cost, F.col("cost"))).alias("total_cost"))
+        F.sum(F.col("cost") * F.col("gain_rate")).alias("weighted"), F.sum("cost").alias("total_cost"))
     rate = F.try_divide(F.col("weighted"), F.nullif(F.col("total_cost"), F.lit(0.0)))
     # One row per quote day: the window is bounded by the calendar.
     previous = F.lag("rate").over(Window.orderBy("date"))
@@ -335,8 +334,7 @@ v AS (
 ),
 r AS (
   SELECT date,
-    sum(cost * gain_rate) FILTER (WHERE cost IS NOT NULL AND gain_rate IS NOT NULL)
-      / nullif(sum(cost) FILTER (WHERE cost IS NOT NULL AND gain_rate IS NOT NULL), 0) AS rate
+    sum(cost * gain_rate) / nullif(sum(cost), 0) AS rate
   FROM v GROUP BY date
 ),
 pr AS (

@@ -47,10 +47,15 @@ def with_memo_matches(tx: DataFrame, memo_rules: DataFrame, key: str = "id",
     return _joined_matches(tx, rules, key, memo, out)
 
 
+def _literal_backslash(pattern: Column) -> Column:
+    """In a memo pattern only ``%`` and ``_`` are special; ``LIKE`` would take a backslash for an escape."""
+    return F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
+
+
 def _inline_matches(memo: Column, rows: list) -> Column:
     folded = fold(memo)
     candidates = [
-        F.when(F.like(folded, fold(F.lit(r["memo_pattern"]))), F.struct(
+        F.when(F.like(folded, _literal_backslash(fold(F.lit(r["memo_pattern"])))), F.struct(
             F.lit(r["memo_rule_id"]).cast("bigint").alias("memo_rule_id"),
             F.lit(r["payment_method_id"]).cast("bigint").alias("payment_method_id"),
             F.lit(r["method_name"]).cast("string").alias("method_name")))
@@ -63,18 +68,18 @@ def _inline_matches(memo: Column, rows: list) -> Column:
 
 def _joined_matches(tx: DataFrame, rules: DataFrame, key: str, memo: str, out: str) -> DataFrame:
     """Keyed match for large rule tables: equi-join on the pattern's first character."""
-    folded_rules = rules.withColumn("pattern_key", fold(F.col("memo_pattern")))
+    folded_rules = rules.withColumn("pattern_key", fold(F.col("memo_pattern"))).withColumn(
+        "like_pattern", _literal_backslash(F.col("pattern_key")))
     literal_first = ~F.substring("pattern_key", 1, 1).isin("%", "_")
     keyed = folded_rules.filter(literal_first).withColumn("first_char", F.substring("pattern_key", 1, 1))
     wild = folded_rules.filter(~literal_first)
     probe = tx.select(key, fold(F.col(memo)).alias("memo_key")).filter(F.col("memo_key").isNotNull())
     by_key = probe.withColumn("first_char", F.substring("memo_key", 1, 1)).join(
-        keyed, ["first_char"]).filter(F.like(F.col("memo_key"), F.col("pattern_key")))
-    wild_rows = bounded_rows(wild, MAX_INLINE_RULES)
-    if wild_rows is None:
-        raise ValueError("too many memo patterns start with a wildcard to match them at scale")
-    by_wild = probe.withColumn(out, _inline_matches(F.col("memo_key"), wild_rows)).select(
-        key, F.explode(out).alias("m")).select(key, "m.*")
+        keyed, ["first_char"]).filter(F.like(F.col("memo_key"), F.col("like_pattern")))
+    # A leading wildcard leaves no key to join on: each different memo meets these patterns once.
+    memos = probe.select("memo_key").distinct().join(wild, F.like(F.col("memo_key"), F.col("like_pattern"))).select(
+        "memo_key", "memo_rule_id", "payment_method_id", "method_name")
+    by_wild = probe.join(memos, "memo_key").select(key, "memo_rule_id", "payment_method_id", "method_name")
     hits = by_key.select(key, "memo_rule_id", "payment_method_id", "method_name").unionByName(by_wild)
     grouped = hits.groupBy(key).agg(F.array_sort(F.collect_list(
         F.struct("memo_rule_id", "payment_method_id", "method_name"))).alias(out))

@@ -66,7 +66,7 @@ def pending_files(store: Store, landed: DataFrame) -> DataFrame:
             .join(done, ["path", "content_sha256"], "left_anti").drop("content_sha256"))
 
 
-def _known_dimensions(store: Store) -> DataFrame:
+def known_dimensions(store: Store) -> DataFrame:
     """Account-type, currency and bank keys already stored, shaped like bank_accounts."""
     accounts = store.read("bank_accounts").select("account_type", "currency", "bank_id")
     banks = store.read("banks").select(F.lit(None).cast("string").alias("account_type"),
@@ -80,6 +80,29 @@ def _known_dimensions(store: Store) -> DataFrame:
     return accounts.unionByName(banks).unionByName(currencies).unionByName(types)
 
 
+def account_rows(new_accounts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """New accounts as the store keeps them, with type and currency as their first statement writes them."""
+    raw = blocks.groupBy(F.col("account_id").alias("id")).agg(
+        F.min(F.struct("path", "block", "account_type", "currency")).alias("first"))
+    return new_accounts.join(raw, ["id"]).select(
+        "id", "name", F.col("first.account_type").alias("account_type"),
+        F.lower("first.account_type").contains(statements.CHECKING).alias("is_checking_account"),
+        F.col("first.currency").alias("currency"), "bank_id")
+
+
+def append_balances(store: Store, blocks: DataFrame, run: str = "load") -> DataFrame:
+    """Append the statements' new balances with their ids; returns them as written."""
+    stored = store.read("balance_snapshots")
+    balances = loaders.load_balances(blocks, stored)
+    return store.append("balance_snapshots", balances.join(
+        loaders.assign_ids(balances, stored), ["account_id", "date"]), run)
+
+
+def with_bar_ids(bars: DataFrame) -> DataFrame:
+    """Ids for new daily bars, from their security and day."""
+    return bars.withColumn("id", _hashed_id(F.col("isin"), F.col("date")))
+
+
 def ingest_bank_statements(store: Store, landed: DataFrame, run: str = "statements",
                            record: bool = True) -> DataFrame:
     """Load every readable statement of the inbox; returns the inserted transactions."""
@@ -87,20 +110,13 @@ def ingest_bank_statements(store: Store, landed: DataFrame, run: str = "statemen
     accepted = _accepted(landed, errors)
     # Parsed once and saved in the shared checkpoint folder; every load below reads it.
     blocks = ofx.ofx_accounts(accepted).checkpoint()
-    known = _known_dimensions(store)
+    known = known_dimensions(store)
     store.append("banks", loaders.load_banks(blocks, known), run)
     store.append("currencies", loaders.load_currencies(blocks, known), run)
     store.append("account_types", loaders.load_account_types(blocks, known), run)
     new_accounts = loaders.load_accounts(blocks, store.read("bank_accounts"))
-    raw = blocks.groupBy(F.col("account_id").alias("id")).agg(
-        F.min(F.struct("path", "block", "account_type", "currency")).alias("first"))
-    accounts = new_accounts.join(raw, ["id"]).select(
-        "id", "name", F.col("first.account_type").alias("account_type"),
-        F.lower("first.account_type").contains(statements.CHECKING).alias("is_checking_account"),
-        F.col("first.currency").alias("currency"), "bank_id")
-    store.append("bank_accounts", accounts, run)
-    balances = loaders.load_balances(blocks, store.read("balance_snapshots"))
-    store.append("balance_snapshots", balances.join(loaders.assign_ids(balances), ["account_id", "date"]), run)
+    store.append("bank_accounts", account_rows(new_accounts, blocks), run)
+    append_balances(store, blocks, run)
     normalized = statements.normalize_transactions(ofx.ofx_transactions(accepted),
                                                    store.read("payee_rules")).checkpoint()
     new_tx = loaders.load_transactions(normalized, store.read("ledger_entries"))
@@ -120,7 +136,7 @@ def ingest_broker_exports(store: Store, landed: DataFrame, run: str = "exports",
     new_accounts = statements.derive_broker_accounts(ids).join(
         store.read("bank_accounts").select("id"), ["id"], "left_anti")
     # The investment account type, the broker "bank" and the currency exist first.
-    known = _known_dimensions(store)
+    known = known_dimensions(store)
     broker_dims = new_accounts.select(F.col("bank_id").cast("string").alias("routing_number"),
                                       "account_type", "currency")
     store.append("banks", loaders.load_banks(broker_dims, known), run)
@@ -131,14 +147,14 @@ def ingest_broker_exports(store: Store, landed: DataFrame, run: str = "exports",
     store.append("instruments", loaders.load_securities(ops, store.read("instruments")), run)
     new_ops = loaders.load_security_operations(ops.filter(F.col("account_id").isNotNull()),
                                                store.read("security_trades"))
-    written = store.append("security_trades", _with_operation_ids(new_ops), run)
+    written = store.append("security_trades", with_operation_ids(new_ops), run)
     if record:
         record_status(store, landed, file_status(landed).filter(F.col("kind") == "csv"), run)
     return written.select("date", "isin", "operation_type", "quantity", "net_amount", "gross_amount",
                           "net_unit_price", "gross_unit_price", "fees", "account_id")
 
 
-def _with_operation_ids(ops: DataFrame) -> DataFrame:
+def with_operation_ids(ops: DataFrame) -> DataFrame:
     """Ids for new operations: a hash of the key and the row's rank among its twins."""
     rank = F.row_number().over(Window.partitionBy(*loaders.OPERATION_KEY).orderBy(
         "operation_type", "net_amount", "fees"))
@@ -159,7 +175,7 @@ def refresh_market_data(store: Store, landed: DataFrame, as_of: dt.date, run: st
     in_window = quotes.join(windows.select("isin", "start_import_date", "end_import_date"), ["isin"]).filter(
         (F.col("date") >= F.col("start_import_date")) & (F.col("date") < F.col("end_import_date")))
     new_bars = loaders.load_security_prices(in_window, store.read("daily_bars"))
-    written = store.append("daily_bars", new_bars.withColumn("id", _hashed_id(F.col("isin"), F.col("date"))), run)
+    written = store.append("daily_bars", with_bar_ids(new_bars), run)
     to_enrich = portfolio.securities_to_enrich(instruments)
     info = market.normalize_security_info(landed, to_enrich)
     store.replace("instruments", loaders.update_security_info(instruments, info, to_enrich), run)

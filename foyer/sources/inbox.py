@@ -22,13 +22,19 @@ def extension(path: Column) -> Column:
     return F.lower(F.regexp_extract(path, r"\.([^./]*)$", 1))
 
 
+def _directly_under(prefix: str) -> Column:
+    """Whether ``path`` is ``prefix`` and a file name without a further slash."""
+    rest = F.substr(F.col("path"), F.lit(len(prefix) + 1))
+    return F.col("path").startswith(prefix) & (rest != "") & ~rest.contains("/")
+
+
 def scan_inbox(landed: DataFrame, with_content: bool = False) -> DataFrame:
     """Statement and broker files waiting directly in the inbox folder.
 
     Returns ``path, kind, modified_at, length`` (and ``content`` on request).
     """
     ext = extension(F.col("path"))
-    in_inbox = F.col("path").startswith(INBOX) & ~F.substring_index(F.col("path"), INBOX, -1).contains("/")
+    in_inbox = _directly_under(INBOX)
     cols = ["path", ext.alias("kind"), "modified_at", "length"] + (["content"] if with_content else [])
     return landed.filter(in_inbox & ext.isin(*KINDS)).select(*cols)
 
@@ -48,7 +54,7 @@ def inbox_files(landed: DataFrame, kind: str) -> DataFrame:
 def files_under(landed: DataFrame, folder: str, ext: str) -> DataFrame:
     """Files directly under ``folder`` with the given extension (any case), as text."""
     prefix = folder.rstrip("/") + "/"
-    in_folder = F.col("path").startswith(prefix) & ~F.substring_index(F.col("path"), prefix, -1).contains("/")
+    in_folder = _directly_under(prefix)
     text = F.col("content").cast("string")
     return landed.filter(in_folder & (extension(F.col("path")) == ext)).select(
         "path", "modified_at", text.alias("text"), F.is_valid_utf8(text).alias("valid_utf8"))

@@ -22,6 +22,7 @@ CURVES = 24
 DIMENSIONS = 8  # of each projection
 BITS = 6  # of each coordinate on the curve
 RUNS = 40  # a query sees its run and the ones next to it, so at least 2 / RUNS of each order
+RUN_PER_ANSWER = 4  # a run holds at least so many vectors for each answer asked for
 VECTORS_PER_BLOCK = 20_000  # most vectors compared in one task at a time, on average
 SEED = 7
 
@@ -122,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 10
     spread = float(np.sqrt(np.mean([r["variance"] for r in stats]))) if stats else 1.0
     total = stats[0]["n"] if stats else 0
     finer = max(1, -(-total // (RUNS * VECTORS_PER_BLOCK)))  # blocks in one run
-    blocks = RUNS * finer
+    blocks = max(2, min(RUNS, total // (RUN_PER_ANSWER * nearest))) * finer
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -18,28 +18,41 @@ SIMILAR = 0.8
 LEAST_WORDS = 5  # shorter lines always stay
 COUNTERS = 1 << 18  # words are counted by this many values of their hash; only the order depends on it
 
+SKETCH_LONGS = 4  # a power of two
+
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.split(F.trim(F.lower(line)), r"\s+"))
+    """The words of a line, with empty ones where blanks meet (splitting by a single character is much faster)."""
+    line = F.lower(line)
+    for blank in "\t\r\f\v":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.split(line, " ")
+
+
+def _codes(line: Column) -> Column:
+    """Hashes of a line's different words."""
+    return F.array_distinct(F.array_remove(F.transform(_words(line), lambda word: F.xxhash64(word)), F.xxhash64(F.lit(""))))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "content"))
+                       F.posexplode_outer(F.split(F.col(text_col), "\n")).alias("line", "content"))
 
 
-def rarity_levels(lines: DataFrame) -> bytes:
-    """A byte from 1 to 127 for each counter: how common its words are, on a scale of square roots of two."""
-    counted = lines.select(F.explode(_words(F.col("content"))).alias("word")).groupBy(
-        F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count()
+def rarity_levels(texts: DataFrame) -> Column:
+    """An array with a number from 1 to 127 for each counter: how many texts (column ``content``) hold its words,
+    on a scale of square roots of two."""
+    # An outer explode keeps Spark from adding a filter that would split every text once more.
+    counted = texts.select(F.explode_outer(_codes(F.replace("content", F.lit("\n"), F.lit(" ")))).alias("code")).groupBy(
+        F.pmod("code", F.lit(COUNTERS)).alias("counter")).count().filter("counter IS NOT NULL")
     level = F.least(F.lit(127), 1 + F.floor(2 * F.log2("count"))).cast("int")
     rows = counted.agg(F.array_sort(F.collect_list(F.struct("counter", level.alias("level")))).alias("all"))
     text = F.array_join(F.transform("all", lambda x: F.concat(x["counter"], F.lit(":"), x["level"])), ",")
-    levels = bytearray(b"\x01") * COUNTERS  # of a fixed size, whatever the input
+    levels = ["1"] * COUNTERS  # of a fixed size, whatever the input
     for pair in filter(None, (rows.select(text).first()[0] or "").split(",")):
         counter, _, found = pair.partition(":")
-        levels[int(counter)] = int(found)
-    return bytes(levels)
+        levels[int(counter)] = found
+    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")  # a constant once the query is planned
 
 
 def _first_words(size: Column, similar: float) -> Column:
@@ -47,41 +60,94 @@ def _first_words(size: Column, similar: float) -> Column:
     return size - F.ceil(size * F.lit(similar) - F.lit(1e-9)).cast("int") + 1
 
 
-def _ranked(words: Column, levels: bytes) -> Column:
+def _ranked(codes: Column, levels: Column) -> Column:
     """The words as numbers in the order of rarity: the counter's level, then 56 bits of the word's hash."""
-    def number(word: Column) -> Column:
-        code = F.xxhash64(word)
+    def number(code: Column) -> Column:
         counter = F.pmod(code, F.lit(COUNTERS)).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), counter + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(code.bitwiseAND(F.lit((1 << 56) - 1)))
+        return F.shiftleft(F.get(levels, counter).cast("long"), 56).bitwiseOR(code.bitwiseAND(F.lit((1 << 56) - 1)))
 
-    return F.sort_array(F.transform(words, number))
+    return F.sort_array(F.transform(codes, number))
 
 
-def _sets(lines: DataFrame, levels: bytes, similar: float) -> DataFrame:
-    """Each line's word set: hash, size, rarest words, and a bitmap that every word flips one bit of."""
-    words = lines.select("doc_id", "line", _words(F.col("content")).alias("words")).filter(
-        F.size("words") >= LEAST_WORDS)
-    ranked = words.select("doc_id", "line", F.size("words").alias("n"), _ranked(F.col("words"), levels).alias("ranked"))
-    flips = F.aggregate("ranked", F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
+def _flips(codes: Column) -> Column:
+    """64 bits, of which every word flips one: two sets differ in at least as many words as their bits differ."""
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))))
-    return ranked.select("doc_id", "line", F.xxhash64("ranked").alias("set_id"), "n", flips.alias("bits"),
-                         F.slice("ranked", F.lit(1), _first_words(F.col("n"), similar)).alias("rarest"))
 
 
-def similar_sets(firsts: DataFrame, similar: float) -> DataFrame:
-    """Pairs of different word sets that may be similar: ``later`` and ``earlier`` lines as (doc_id, line)."""
-    shared = firsts.select("first", "n", "bits", F.posexplode("rarest").alias("at", "word"))
+def _sketch(codes: Column) -> Column:
+    """``SKETCH_LONGS`` times 64 such bits, each of them for another part of the words."""
+    def part(i: int) -> Column:
+        return F.filter(codes, lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(SKETCH_LONGS - 1)) == i)
+
+    return F.array(*[_flips(part(i)) for i in range(SKETCH_LONGS)])
+
+
+def _sets(lines: DataFrame, levels: Column, similar: float) -> DataFrame:
+    """The word set of each different line: where the line comes first, the set's size, rarest words, and a bitmap
+    that every word flips one bit of."""
+    coded = lines.select("doc_id", "line", _key(), _codes(F.col("content")).alias("codes"))
+    sets = coded.select("doc_id", "line", "key", F.size("codes").alias("n"), _flips(F.col("codes")).alias("bits"), F.slice(
+        _ranked(F.col("codes"), levels), F.lit(1), _first_words(F.size("codes"), similar)).alias("rarest"))
+    return sets.groupBy("key").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("n").alias("n"), F.any_value("bits").alias("bits"),
+        F.any_value("rarest").alias("rarest")).filter(F.col("n") >= LEAST_WORDS)
+
+
+def _key() -> Column:
+    return F.xxhash64(F.lower("content")).alias("key")
+
+
+def similar_sets(sets: DataFrame, similar: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys whose word sets may be similar."""
+    # Size and position share a number: these rows are most of what is shuffled.
+    shared = sets.select("key", "bits", "n", F.posexplode("rarest").alias("at", "word")).select(
+        "word", "key", "bits", (F.col("n").cast("long") * (1 << 32) + F.col("at")).alias("n_at"))
     a, b = shared.alias("a"), shared.alias("b")
-    both = F.col("a.n") + F.col("b.n")
+    size = {x: F.shiftright(f"{x}.n_at", 32) for x in "ab"}
+    at = {x: F.col(f"{x}.n_at").bitwiseAND(F.lit((1 << 32) - 1)) for x in "ab"}
+    both = size["a"] + size["b"]
     needed = F.ceil(both * F.lit(similar / (1 + similar)) - F.lit(1e-9))
-    before = F.least("a.at", "b.at")
-    after = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))  # with the shared word itself
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first"))
-                  & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similar - 1e-9)
-                  & (before + after >= needed)
-                  & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= both - 2 * needed)).select(
-        F.col("a.first").alias("later"), F.col("b.first").alias("earlier")).distinct()
+    before = F.least(at["a"], at["b"])
+    after = F.least(size["a"] - at["a"], size["b"] - at["b"])  # with the shared word itself
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key"))
+                  & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= both - 2 * needed)
+                  & (F.least(size["a"], size["b"]) >= F.greatest(size["a"], size["b"]) * similar - 1e-9)
+                  & (before + after >= needed)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+
+
+def _first_alike(pairs: DataFrame, sets: DataFrame, lines: DataFrame, similar: float) -> DataFrame:
+    """For each line with a similar one before it: its place ``first``, and that of the first similar line, ``earlier``.
+
+    A line is compared with its earliest candidate alone at first. Copies of copies are
+    settled by that, so only the remaining lines are compared with all their candidates.
+    """
+    place = sets.select("key", F.struct("first.doc_id", "first.line", "key").alias("first"))
+    placed = pairs.join(place.toDF("a", "first_a"), "a").join(place.toDF("b", "first_b"), "b")
+    candidates = written(placed.select(F.greatest("first_a", "first_b").alias("first"),
+                                       F.least("first_a", "first_b").alias("earlier")), "line-candidates")
+    asked = candidates.select(F.explode(F.array("first", "earlier")).alias("first")).distinct().select("first.*")
+    texts = written(lines.select("*", _key()).join(asked, ["doc_id", "line", "key"]).select(
+        F.struct("doc_id", "line", "key").alias("first"), "content", _codes(F.col("content")).alias("codes")).select(
+        "first", "content", F.size("codes").alias("n"), _sketch(F.col("codes")).alias("sketch")), "line-texts")
+
+    # Larger bitmaps rule out most of the long lines that aren't similar.
+    sketches = texts.select("first", "n", "sketch").distinct()
+    both = candidates.join(sketches, "first").join(sketches.toDF("earlier", "m", "other"), "earlier")
+    different = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other")[i])) for i in range(SKETCH_LONGS))
+    needed = (F.col("n") + F.col("m")) * F.lit(similar / (1 + similar)) - 1e-9
+    likely = written(both.filter(different <= F.col("n") + F.col("m") - 2 * needed).select(
+        "first", "earlier", needed.alias("needed")), "likely-lines")
+
+    def alike(asked: DataFrame) -> DataFrame:
+        both = asked.join(texts.select("first", "content"), "first").join(
+            texts.select(F.col("first").alias("earlier"), F.col("content").alias("other")), "earlier")
+        common = F.size(F.array_intersect(_codes(F.col("content")), _codes(F.col("other"))))
+        return both.filter(common >= F.col("needed")).groupBy("first").agg(F.min("earlier").alias("earlier"))
+
+    closest = likely.groupBy("first").agg(F.min(F.struct("earlier", "needed")).alias("to")).select("first", "to.*")
+    settled = written(alike(closest), "settled-lines")
+    return settled.unionByName(alike(likely.join(settled, "first", "left_anti")))
 
 
 def near_duplicate_lines(docs: DataFrame, similar: float = SIMILAR, id_col: str = "doc_id",
@@ -99,26 +165,16 @@ def near_duplicate_lines(docs: DataFrame, similar: float = SIMILAR, id_col: str
     coincide. An empty table gives an empty result.
     """
     lines = _lines(docs, id_col, text_col).filter(F.col("doc_id").isNotNull())
-    levels = rarity_levels(lines)
+    levels = rarity_levels(docs.select(F.col(text_col).alias("content")))
     sets = written(_sets(lines, levels, similar), "line-sets")
+    pairs = written(similar_sets(sets, similar), "line-pairs")
+    alike = _first_alike(pairs, sets, lines, similar)
+    groups = sets.select("key", "first").join(alike.select("first.key", "earlier"), "key", "left")
     place = F.struct("doc_id", "line")
-    firsts = sets.groupBy("set_id").agg(F.min(place).alias("first"), F.any_value("n").alias("n"),
-                                        F.any_value("bits").alias("bits"), F.any_value("rarest").alias("rarest"))
-    pairs = written(similar_sets(firsts, similar), "line-pairs")
-    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct().select("at.doc_id", "at.line")
-    content = written(lines.join(asked, ["doc_id", "line"]).select(
-        F.struct("doc_id", "line").alias("at"), _words(F.col("content")).alias("words")).dropDuplicates(["at"]),
-        "line-words")
-    both = pairs.join(content.toDF("later", "words"), "later").join(content.toDF("earlier", "other"), "earlier")
-    common = F.size(F.array_intersect("words", "other"))
-    alike = both.filter(common >= (F.size("words") + F.size("other") - common) * F.lit(similar) - 1e-9).groupBy(
-        "later").agg(F.min("earlier").alias("earlier"))
-    first = sets.groupBy("set_id").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
-    groups = first.join(alike, F.col("first") == F.col("later"), "left").filter(
-        "lines > 1 OR earlier IS NOT NULL").select("set_id", "first", "earlier")
-    return sets.select("set_id", "doc_id", "line").join(groups, "set_id").filter(
+    earlier = F.when(F.col("earlier").isNotNull(), F.struct("earlier.doc_id", "earlier.line"))
+    return lines.select("doc_id", "line", _key()).join(groups, "key").filter(
         F.col("earlier").isNotNull() | (place != F.col("first"))).select(
-        "doc_id", "line", F.coalesce("earlier", "first").alias("like")).select(
+        "doc_id", "line", F.coalesce(earlier, "first").alias("like")).select(
         "doc_id", "line", F.col("like.doc_id").alias("like_doc_id"), F.col("like.line").alias("like_line"))
 
 

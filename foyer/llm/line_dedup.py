@@ -88,31 +88,52 @@ def _sets(lines: DataFrame, levels: Column, similar: float) -> DataFrame:
     that every word flips one bit of."""
     coded = lines.select("doc_id", "line", _key(), _codes(F.col("content")).alias("codes"))
     sets = coded.select("doc_id", "line", "key", F.size("codes").alias("n"), _flips(F.col("codes")).alias("bits"), F.slice(
-        _ranked(F.col("codes"), levels), F.lit(1), _first_words(F.size("codes"), similar)).alias("rarest"))
+        _ranked(F.col("codes"), levels), F.lit(1), _first_words(F.size("codes"), similar)).alias("rarest"),
+        # Similar lines mostly agree in the extremes of their hashes.
+        F.array(F.array_min("codes"), F.array_max("codes")).alias("marks"))
     return sets.groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("n").alias("n"), F.any_value("bits").alias("bits"),
-        F.any_value("rarest").alias("rarest")).filter(F.col("n") >= LEAST_WORDS)
+        F.any_value("rarest").alias("rarest"), F.any_value("marks").alias("marks")).filter(F.col("n") >= LEAST_WORDS)
 
 
 def _key() -> Column:
     return F.xxhash64(F.lower("content")).alias("key")
 
 
+def _may_be_similar(size_a: Column, size_b: Column, similar: float) -> Column:
+    """Whether rows ``a`` and ``b`` can be similar by their sizes and bitmaps."""
+    needed = F.ceil((size_a + size_b) * F.lit(similar / (1 + similar)) - F.lit(1e-9))
+    return (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= size_a + size_b - 2 * needed) & (
+        F.least(size_a, size_b) >= F.greatest(size_a, size_b) * similar - 1e-9)
+
+
+def leading_pairs(sets: DataFrame, similar: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys: each set, and the first line's set of all that have a mark in common with it."""
+    marked = sets.select("first", "key", "bits", "n",
+                         F.explode(F.array_union("marks", F.slice("rarest", 1, 1))).alias("mark"))
+    leaders = marked.groupBy("mark").agg(F.min(F.struct("first", "key", "bits", "n")).alias("lead"), F.count("*").alias(
+        "members")).filter("members > 1").select("mark", "lead.key", "lead.bits", "lead.n")
+    return marked.alias("a").join(leaders.alias("b"), (F.col("a.mark") == F.col("b.mark")) & (
+        F.col("a.key") != F.col("b.key")) & _may_be_similar(F.col("a.n"), F.col("b.n"), similar)).select(
+        F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+
+
 def similar_sets(sets: DataFrame, similar: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys whose word sets may be similar."""
-    # Size and position share a number: these rows are most of what is shuffled.
-    shared = sets.select("key", "bits", "n", F.posexplode("rarest").alias("at", "word")).select(
-        "word", "key", "bits", (F.col("n").cast("long") * (1 << 32) + F.col("at")).alias("n_at"))
+    """Pairs ``a``, ``b`` of keys whose word sets may be similar, without pairs of two ``settled`` ones."""
+    # Size, position and state share a number: these rows are most of what is shuffled.
+    packed = F.col("n").cast("long") * (1 << 32) + F.col("at") * 2 + F.col("settled").cast("int")
+    shared = sets.select("key", "bits", "n", "settled", F.posexplode("rarest").alias("at", "word")).select(
+        "word", "key", "bits", packed.alias("n_at"))
     a, b = shared.alias("a"), shared.alias("b")
     size = {x: F.shiftright(f"{x}.n_at", 32) for x in "ab"}
-    at = {x: F.col(f"{x}.n_at").bitwiseAND(F.lit((1 << 32) - 1)) for x in "ab"}
-    both = size["a"] + size["b"]
-    needed = F.ceil(both * F.lit(similar / (1 + similar)) - F.lit(1e-9))
+    at = {x: F.shiftright(F.col(f"{x}.n_at").bitwiseAND(F.lit((1 << 32) - 1)), 1) for x in "ab"}
+    needed = F.ceil((size["a"] + size["b"]) * F.lit(similar / (1 + similar)) - F.lit(1e-9))
     before = F.least(at["a"], at["b"])
     after = F.least(size["a"] - at["a"], size["b"] - at["b"])  # with the shared word itself
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key"))
-                  & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= both - 2 * needed)
-                  & (F.least(size["a"], size["b"]) >= F.greatest(size["a"], size["b"]) * similar - 1e-9)
+    # Stated for both sides together, so that they stay alike and are shuffled once.
+    settled = {x: F.col(f"{x}.n_at") % 2 for x in "ab"}
+    once = (settled["a"] < settled["b"]) | ((settled["a"] + settled["b"] == 0) & (F.col("a.key") < F.col("b.key")))
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & once & _may_be_similar(size["a"], size["b"], similar)
                   & (before + after >= needed)).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
 
 
@@ -157,9 +178,13 @@ def near_duplicate_lines(docs: DataFrame, similar: float = SIMILAR, id_col: str
     Lines stand in the order of ``doc_id`` and line number (from 0). A line is
     listed if the Jaccard similarity of its words (lower case, between white space)
     and those of an earlier line is at least ``similar``, whether or not the earlier
-    one is listed too. Returns ``doc_id``, ``line``, and the first such line as
+    one is listed too. Returns ``doc_id``, ``line``, and such an earlier line as
     ``like_doc_id`` and ``like_line``.
 
+    Lines are first compared with the first line of those that share a mark with them.
+    In a large group of near copies that settles almost every line, so the full search
+    only pairs the others with the group.
+
     Lines of fewer than ``LEAST_WORDS`` different words, null texts and rows without
     an id have no part. Rows that repeat an id count as one document whose lines
     coincide. An empty table gives an empty result.
@@ -167,8 +192,12 @@ def near_duplicate_lines(docs: DataFrame, similar: float = SIMILAR, id_col: str
     lines = _lines(docs, id_col, text_col).filter(F.col("doc_id").isNotNull())
     levels = rarity_levels(docs.select(F.col(text_col).alias("content")))
     sets = written(_sets(lines, levels, similar), "line-sets")
-    pairs = written(similar_sets(sets, similar), "line-pairs")
-    alike = _first_alike(pairs, sets, lines, similar)
+    led = written(_first_alike(written(leading_pairs(sets, similar), "leading-pairs"), sets, lines, similar), "led-lines")
+    known = led.select("first.key", F.lit(True).alias("settled"))
+    open_sets = sets.join(known, "key", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    pairs = written(similar_sets(open_sets, similar), "line-pairs")
+    more = _first_alike(pairs, sets, lines, similar)
+    alike = led.unionByName(more).groupBy("first").agg(F.min("earlier").alias("earlier"))
     groups = sets.select("key", "first").join(alike.select("first.key", "earlier"), "key", "left")
     place = F.struct("doc_id", "line")
     earlier = F.when(F.col("earlier").isNotNull(), F.struct("earlier.doc_id", "earlier.line"))

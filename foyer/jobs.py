@@ -90,6 +90,10 @@ def average_unit_cost(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.average_unit_cost(Tables(spark, root).security_trades)
 
 
+def realised_gains(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.realised_gains(Tables(spark, root).security_trades)
+
+
 def holding_intervals(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     return portfolio.holding_intervals(Tables(spark, root).security_trades, as_of)
 
@@ -147,6 +151,11 @@ def balance_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
                                     monthly_holdings_value(spark, root, as_of))
 
 
+def account_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.account_reconciliation(t.balance_snapshots, t.ledger_entries)
+
+
 # Recurring plans --------------------------------------------------------------
 
 def expand_plans(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -193,7 +202,7 @@ def file_status(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of each inbox file, recorded in a store with the file's content and counted per outcome."""
     store = _store(spark, root, "status")
     landed = store.read("landed_files")
-    recorded = ingest.record_status(store, landed, ingest.file_status(landed), "status")
+    recorded = ingest.record_status(store, ingest.checked_files(landed), "status")
     store.append("file_counts", recorded.groupBy("kind", "outcome").count())
     return recorded.select("path", "kind", "outcome", "error")
 
@@ -242,7 +251,8 @@ def derive_currencies(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_transactions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return statements.normalize_transactions(ofx.ofx_transactions(t.landed_files), t.payee_rules)
+    files = ofx.parsed_statements(t.landed_files)
+    return statements.normalize_transactions(ofx.statement_transactions(files), t.payee_rules).drop("modified_at")
 
 
 def derive_broker_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -275,11 +285,11 @@ def _load_store(spark: SparkSession, root: str, store_dir: str | None) -> Store:
 
 
 def _accepted_statements(store: Store) -> DataFrame:
-    return ofx.ofx_accounts(ingest.accepted_files(store.read("landed_files")))
+    return ofx.statement_blocks(ingest.loadable_statements(store.read("landed_files")))
 
 
 def _accepted_operations(store: Store) -> DataFrame:
-    return broker.operation_rows(ingest.accepted_files(store.read("landed_files")))
+    return broker.export_operations(ingest.loadable_exports(store.read("landed_files")))
 
 
 def load_account_types(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
@@ -301,7 +311,7 @@ def load_currencies(spark: SparkSession, root: str, store_dir: str | None = None
 
 def load_accounts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     store = _load_store(spark, root, store_dir)
-    blocks = _accepted_statements(store).checkpoint()
+    blocks = _accepted_statements(store)
     new = loaders.load_accounts(blocks, store.read("bank_accounts")).checkpoint()
     store.append("bank_accounts", ingest.account_rows(new, blocks))
     return new
@@ -321,7 +331,7 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 def load_transactions(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     store = _load_store(spark, root, store_dir)
     normalized = statements.normalize_transactions(
-        ofx.ofx_transactions(ingest.accepted_files(store.read("landed_files"))), store.read("payee_rules"))
+        ofx.statement_transactions(ingest.loadable_statements(store.read("landed_files"))), store.read("payee_rules"))
     new = loaders.load_transactions(normalized, store.read("ledger_entries"))
     return store.append("ledger_entries", new).select(*new.columns)
 

@@ -86,6 +86,39 @@ def balance_history(snapshots: DataFrame, ledger: DataFrame, holdings_value: Dat
                     "value"))
 
 
+def account_reconciliation(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every statement balance against the balance rebuilt from the ledger.
+
+    The rebuilt value walks back from the account's latest snapshot.
+    ``unexplained_amount`` is what the balance moved since the previous
+    snapshot beyond the transactions in between: positive when income is
+    missing or expenses are surplus, NULL for an account's first snapshot.
+
+    Transactions are summed per account and day first, so a window holds one
+    row per day of an account.
+    """
+    signed = F.when(F.col("is_expense"), -F.col("amount")).otherwise(F.col("amount"))
+    days = (snapshots.select("account_id", "date", "value", F.lit(True).alias("is_snapshot"),
+                             F.lit(None).cast("decimal(28,2)").alias("flow"))
+            .unionByName(ledger.groupBy("account_id", "date").agg(F.sum(signed).cast("decimal(28,2)").alias("flow")),
+                         allowMissingColumns=True)
+            .groupBy("account_id", "date")
+            .agg(F.max("value").alias("value"), F.max("is_snapshot").alias("is_snapshot"), F.sum("flow").alias("flow")))
+    by_day = Window.partitionBy("account_id").orderBy("date")
+    total = F.coalesce(F.sum("flow").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    # Statement value less all flows so far: constant for as long as the ledger explains the balance.
+    balances = days.withColumn("base", F.col("value") - total).filter("is_snapshot")
+    latest = F.last("base").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    difference = F.col("base") - latest
+    unexplained = F.col("base") - F.lag("base").over(by_day)
+    return balances.select(
+        "account_id", "date", F.col("value").alias("statement_value"),
+        (F.col("value") - difference).cast("decimal(28,2)").alias("rebuilt_value"),
+        difference.cast("decimal(28,2)").alias("difference"),
+        unexplained.cast("decimal(28,2)").alias("unexplained_amount"),
+        (unexplained == 0).alias("is_reconciled"))
+
+
 # Reference SQL (DuckDB): the spine as a recursive walk back from the latest
 # snapshot, later flows as a correlated sum.
 LATEST_BALANCE_SQL = """
@@ -130,3 +163,25 @@ u AS (SELECT * FROM cash UNION SELECT * FROM holdings)
 SELECT account_id, month_last_day, CAST(date_trunc('month', month_last_day) AS DATE) AS month_first_day, value
 FROM u
 """
+
+ACCOUNT_RECONCILIATION_SQL = """
+WITH flows AS (SELECT account_id, date, CASE WHEN is_expense THEN -amount ELSE amount END AS flow
+               FROM ledger_entries),
+s AS (
+  SELECT account_id, date, value,
+         lag(date) OVER w AS previous_date, lag(value) OVER w AS previous_value,
+         max(date) OVER (PARTITION BY account_id) AS latest_date
+  FROM balance_snapshots WINDOW w AS (PARTITION BY account_id ORDER BY date)
+),
+r AS (
+  SELECT s.account_id, s.date, s.value,
+         (SELECT b.value FROM balance_snapshots b WHERE b.account_id = s.account_id AND b.date = s.latest_date)
+         - coalesce((SELECT sum(flow) FROM flows f WHERE f.account_id = s.account_id
+                     AND f.date > s.date AND f.date <= s.latest_date), 0) AS rebuilt,
+         s.value - s.previous_value
+         - coalesce((SELECT sum(flow) FROM flows f WHERE f.account_id = s.account_id
+                     AND f.date > s.previous_date AND f.date <= s.date), 0) AS unexplained
+  FROM s
+)
+SELECT account_id, date, value, rebuilt, value - rebuilt, unexplained, unexplained = 0 FROM r
+"""

@@ -9,6 +9,8 @@ several dues and a partial one settles none.
 Plan shape: the assignment is an equi-join on (folded payee, direction) with
 a date-range condition; the best plan per transaction is an aggregate on the
 join key plus the transaction id, which reuses the join's partitioning.
+Payments are summed per plan and day before the running total, so a window
+holds at most one row per day however many transactions a plan has.
 Settlement merges dues and payments of a plan into one series ordered by
 running amount and takes, for each due, the next payment in that order, so no
 step pairs every due of a plan with every payment.
@@ -54,15 +56,8 @@ def expand_plans(plans: DataFrame, as_of: dt.date) -> DataFrame:
         (F.col("amount") * (F.col("j") + 1)).cast("decimal(28,2)").alias("total_due_amount"))
 
 
-def match_planned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """Assign each transaction to the plan it pays, with the plan's running total paid.
-
-    A transaction (ignored ones included) matches a plan with the same
-    direction whose payee equals its clean payee ignoring case and accents,
-    dated from the plan's start to one month after its end (or ``as_of``).
-    Among several plans the earliest end date wins, open-ended first, then the
-    smallest id.  Rows of one date share one running total.
-    """
+def _assigned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """The plan each transaction pays: ``transaction_id, plan_id, date, amount``."""
     p = plans.select(
         F.col("id").alias("plan_id"), fold(F.col("payee")).alias("payee_key"),
         F.col("is_expense"), "start_date",
@@ -76,12 +71,34 @@ def match_planned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date)
     preference = F.struct(F.col("plan_end").isNotNull().alias("has_end"), F.col("plan_end"), F.col("plan_id"))
     best = matched.groupBy("payee_key", "is_expense", "transaction_id", "date", "amount").agg(
         F.min(preference).alias("pick"))
-    running = Window.partitionBy("payee_key", "is_expense", "plan_id").orderBy("date")
-    assigned = best.select("payee_key", "is_expense", "transaction_id", "date", "amount",
-                           F.col("pick.plan_id").alias("plan_id"))
-    return assigned.select(
-        "transaction_id", "plan_id", "date", F.col("amount").alias("paid_amount"),
-        F.sum("amount").over(running).cast("decimal(28,2)").alias("total_paid_amount"))
+    return best.select("transaction_id", F.col("pick.plan_id").alias("plan_id"), "date", "amount")
+
+
+def _daily_payments(assigned: DataFrame) -> DataFrame:
+    """One row per plan and payment day: its first payment by id and the plan's running total paid."""
+    daily = assigned.groupBy("plan_id", "date").agg(
+        F.sum("amount").alias("day_amount"), F.min(F.struct("transaction_id", "amount")).alias("first"))
+    running = Window.partitionBy("plan_id").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        F.col("first.transaction_id").alias("transaction_id"), "plan_id", "date",
+        F.col("first.amount").alias("paid_amount"),
+        F.sum("day_amount").over(running).cast("decimal(28,2)").alias("total_paid_amount"))
+
+
+def match_planned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """Assign each transaction to the plan it pays, with the plan's running total paid.
+
+    A transaction (ignored ones included) matches a plan with the same
+    direction whose payee equals its clean payee ignoring case and accents,
+    dated from the plan's start to one month after its end (or ``as_of``).
+    Among several plans the earliest end date wins, open-ended first, then the
+    smallest id.  Rows of one date share one running total.
+    """
+    assigned = _assigned_payments(plans, ledger, as_of)
+    totals = _daily_payments(assigned).select("plan_id", "date", "total_paid_amount")
+    return assigned.join(totals, ["plan_id", "date"]).select(
+        "transaction_id", "plan_id", "date", F.col("amount").alias("paid_amount"), "total_paid_amount")
 
 
 def settle_dues(dues: DataFrame, payments: DataFrame) -> DataFrame:
@@ -118,7 +135,8 @@ def settle_dues(dues: DataFrame, payments: DataFrame) -> DataFrame:
 def planned_transactions_history(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Running due versus paid per plan, and when and how each due was settled."""
     dues = expand_plans(plans, as_of)
-    payments = match_planned_payments(plans, ledger, as_of)
+    # Payments of one day share one running total, so only the day's first can settle a due.
+    payments = _daily_payments(_assigned_payments(plans, ledger, as_of))
     settled = settle_dues(dues, payments)
     paid_month = month_end(F.col("settled_by.date"))
     status = (F.when(F.col("settled_by").isNull(), F.lit(PENDING))

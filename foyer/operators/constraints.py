@@ -1,10 +1,9 @@
 """Constraint checks on a load batch: the store's integrity rules as queries.
 
 Each rule returns the offending rows of the batch as ``table, rule, row_key,
-detail``.  Not-null, enum, length and range rules are filters; uniqueness is
-a grouped count on the key (map-side combined); foreign keys are anti-joins
-against the parent table's keys.  A loader drops nothing itself: callers
-decide to reject the file (see the ingestion flows).
+detail``.  Not-null, enum, length and range rules are checked together in one
+pass over the rows; uniqueness is a grouped count on the key (map-side
+combined); foreign keys are anti-joins against the parent table's keys.
 """
 
 from __future__ import annotations
@@ -60,25 +59,32 @@ def _row_key(cols: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
+def _broken_row_rules(rules: Rules) -> Column:
+    """The rules a row breaks by itself, as an array of ``rule, detail``."""
+    def broken(condition: Column, rule: str, detail: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(rule).alias("rule"), detail.cast("string").alias("detail")))
+
+    found = [broken(F.col(c).isNull(), f"{c} is not null", F.lit(None)) for c in rules.not_null]
+    found += [broken(~F.col(c).isin(*values), f"{c} in {', '.join(values)}", F.col(c))
+              for c, values in rules.enums.items()]
+    found += [broken(F.length(c) > n, f"{c} at most {n} characters", F.length(c))
+              for c, n in rules.max_length.items()]
+    found += [broken(~F.expr(predicate), name, F.lit(None)) for name, predicate in rules.checks.items()]
+    return F.array_compact(F.array(*found))
+
+
 def check_constraints(table: str, batch: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Rows of ``batch`` that break a rule of ``table``: ``table, rule, row_key, detail``."""
     rules = RULES[table]
     key = _row_key(rules.key)
-    out = []
+    broken = _broken_row_rules(rules)
+    out = [batch.select(key.alias("row_key"), F.explode(broken).alias("b")).select(
+        F.lit(table).alias("table"), "b.rule", "row_key", "b.detail")]
 
     def rejects(df: DataFrame, rule: str, detail: Column) -> None:
         out.append(df.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"), key.alias("row_key"),
                              detail.cast("string").alias("detail")))
 
-    for c in rules.not_null:
-        rejects(batch.filter(F.col(c).isNull()), f"{c} is not null", F.lit(None))
-    for c, values in rules.enums.items():
-        rejects(batch.filter(F.col(c).isNotNull() & ~F.col(c).isin(*values)), f"{c} in {', '.join(values)}",
-                F.col(c))
-    for c, n in rules.max_length.items():
-        rejects(batch.filter(F.length(c) > n), f"{c} at most {n} characters", F.length(c))
-    for name, predicate in rules.checks.items():
-        rejects(batch.filter(~F.coalesce(F.expr(predicate), F.lit(True))), name, F.lit(None))
     for cols in rules.unique:
         present = F.lit(True)
         for c in cols:

@@ -3,9 +3,9 @@
 Every loader is a ``left_anti`` join of the batch against the stored keys,
 so replaying a batch inserts nothing and user edits on stored rows survive a
 reload.  Within one batch, rows are first reduced to one per key, the first
-file in path order winning (or, for trade operations, all rows of the first
-file that holds the key).  Both steps are keyed shuffles; nothing is
-collected.
+file winning (or, for trade operations, all rows of the first file that holds
+the key).  Files are ordered by path, or by arrival when the caller asks for
+it.  Both steps are keyed shuffles; nothing is collected.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from foyer.operators.statements import BROKER_CURRENCY, CHECKING, UNDEFINED
 
 DEFAULT_COUNTRY = "FR"
+# Columns that tell which of a batch's files comes first.
+BY_PATH = ("path",)
+BY_ARRIVAL = ("modified_at", "path")
 OPERATION_KEY = ("date", "isin", "quantity", "account_id")
 
 
@@ -51,22 +54,22 @@ def load_currencies(blocks: DataFrame, accounts: DataFrame) -> DataFrame:
         "code_key", F.lit(UNDEFINED).alias("name"), F.lit("-").alias("symbol"))
 
 
-def load_accounts(blocks: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts seen in statements that the store lacks; the first block in path order wins."""
+def load_accounts(blocks: DataFrame, accounts: DataFrame, order: tuple[str, ...] = BY_PATH) -> DataFrame:
+    """Accounts seen in statements that the store lacks; the first file's first block wins."""
     batch = blocks.filter(F.col("account_id").isNotNull()).select(
-        F.col("account_id").alias("id"), "path", "block",
+        F.col("account_id").alias("id"), *order, "block",
         F.col("routing_number").try_cast("int").alias("bank_id"),
         F.lower("account_type").alias("type_key"), F.lower("currency").alias("currency_key"))
-    first = _first_per_key(batch, ["id"], ["path", "block"], ["bank_id", "type_key", "currency_key"])
+    first = _first_per_key(batch, ["id"], [*order, "block"], ["bank_id", "type_key", "currency_key"])
     return first.join(accounts.select("id"), ["id"], "left_anti").select(
         "id", F.lit(UNDEFINED).alias("name"), "bank_id", "type_key", "currency_key")
 
 
-def load_balances(blocks: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One balance per new (account, day); the first file in path order wins."""
+def load_balances(blocks: DataFrame, snapshots: DataFrame, order: tuple[str, ...] = BY_PATH) -> DataFrame:
+    """One balance per new (account, day); the first file wins."""
     batch = blocks.filter(F.col("account_id").isNotNull() & F.col("date").isNotNull()).select(
-        "account_id", "date", "path", "block", F.col("balance").alias("value"))
-    first = _first_per_key(batch, ["account_id", "date"], ["path", "block"], ["value"])
+        "account_id", "date", *order, "block", F.col("balance").alias("value"))
+    first = _first_per_key(batch, ["account_id", "date"], [*order, "block"], ["value"])
     return first.join(snapshots.select("account_id", "date"), ["account_id", "date"], "left_anti")
 
 
@@ -88,39 +91,39 @@ def assign_ids(new_rows: DataFrame, stored: DataFrame, keys: tuple[str, str] = (
     return new_rows.filter(fits).select(*keys, encoded.alias("id")).unionByName(rest)
 
 
-def load_transactions(normalized: DataFrame, ledger: DataFrame) -> DataFrame:
+def load_transactions(normalized: DataFrame, ledger: DataFrame, order: tuple[str, ...] = BY_PATH) -> DataFrame:
     """New statement transactions with default user fields; stored rows never change.
 
-    A repeated id keeps its first occurrence in path order, then position.
+    A repeated id keeps its first occurrence: first file, then position.
     """
     cols = ["account_id", "date", "payee", "clean_payee", "memo", "amount", "is_expense"]
-    first = _first_per_key(normalized.filter(F.col("id").isNotNull()), ["id"], ["path", "position"], cols)
+    first = _first_per_key(normalized.filter(F.col("id").isNotNull()), ["id"], [*order, "position"], cols)
     return first.join(ledger.select("id"), ["id"], "left_anti").select(
         "id", *cols, F.lit(None).cast("bigint").alias("user_tag_category_id"),
         F.lit(False).alias("user_ignore_transaction"))
 
 
-def load_securities(operations: DataFrame, instruments: DataFrame) -> DataFrame:
+def load_securities(operations: DataFrame, instruments: DataFrame, order: tuple[str, ...] = BY_PATH) -> DataFrame:
     """Securities named in broker exports that the store lacks, keyed by ISIN; first name wins."""
     rows = operations.filter(F.coalesce(F.col("isin"), F.lit("")) != "").select(
-        "isin", "path", "line", F.col("valeur").alias("name"))
-    first = _first_per_key(rows, ["isin"], ["path", "line"], ["name"])
+        "isin", *order, "line", F.col("valeur").alias("name"))
+    first = _first_per_key(rows, ["isin"], [*order, "line"], ["name"])
     return first.join(instruments.select("isin"), ["isin"], "left_anti").select(
         "isin", "name", F.lit(UNDEFINED).alias("ticker"), F.lit(UNDEFINED).alias("type"),
         F.lit(BROKER_CURRENCY).alias("currency"), F.lit(None).cast("string").alias("market"))
 
 
-def load_security_operations(operations: DataFrame, trades: DataFrame) -> DataFrame:
+def load_security_operations(operations: DataFrame, trades: DataFrame, order: tuple[str, ...] = BY_PATH) -> DataFrame:
     """Broker operations whose key the store lacks.
 
     The key is (date, isin, quantity, account); a key takes all its rows, twins
-    included, from the first file in path order that holds it.
+    included, from the first file that holds it.
     """
     ops = operations.select(
         F.col("trade_date").alias("date"), "isin", "operation_type", "quantity", "net_amount", "gross_amount",
-        "net_unit_price", "gross_unit_price", "fees", "account_id", "path")
-    first_file = F.min("path").over(Window.partitionBy(*OPERATION_KEY))
-    kept = ops.withColumn("first_file", first_file).filter(F.col("path") == F.col("first_file"))
+        "net_unit_price", "gross_unit_price", "fees", "account_id", F.struct(*order).alias("file"))
+    first_file = F.min("file").over(Window.partitionBy(*OPERATION_KEY))
+    kept = ops.withColumn("first_file", first_file).filter(F.col("file").eqNullSafe(F.col("first_file")))
     stored = trades.select(*OPERATION_KEY)
     return kept.join(stored, list(OPERATION_KEY), "left_anti").select(
         "date", "isin", "operation_type", "quantity", "net_amount", "gross_amount", "net_unit_price",

@@ -83,6 +83,32 @@ def average_unit_cost(trades: DataFrame) -> DataFrame:
                                                     F.col("quantity_sum").cast("double")).alias("unit_cost_price"))
 
 
+def realised_gains(trades: DataFrame) -> DataFrame:
+    """Gain of every sale against the average purchase cost, with the account's running total for the year.
+
+    The unit cost is the average over all purchases of the security up to and
+    including the day of the sale, in any account; without one, cost and gain
+    are NULL.  Sales of one date share one running total.
+    """
+    traded = trades.filter(F.col("operation_type").isin(PURCHASE, SALE))
+    is_purchase = F.col("operation_type") == PURCHASE
+    daily = traded.groupBy("isin", "date").agg(
+        F.sum(F.when(is_purchase, F.col("quantity") * F.col("net_unit_price"))).alias("cost"),
+        F.sum(F.when(is_purchase, F.col("quantity").cast("bigint"))).alias("qty"))
+    so_far = Window.partitionBy("isin").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unit_cost = daily.select("isin", "date", F.try_divide(
+        F.sum("cost").over(so_far).cast("double"), F.sum("qty").over(so_far).cast("double")).alias("unit_cost_price"))
+    cost = F.col("quantity") * F.col("unit_cost_price")
+    sales = trades.filter(F.col("operation_type") == SALE).join(unit_cost, ["isin", "date"], "left").select(
+        "id", "account_id", "isin", "date", "quantity", "unit_cost_price", F.col("net_amount").alias("proceeds_amount"),
+        cost.alias("cost_amount"), (F.col("net_amount").cast("double") - cost).alias("gain_amount"))
+    in_year = Window.partitionBy("account_id", F.year("date")).orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    totals = sales.groupBy("account_id", "date").agg(F.sum("gain_amount").alias("day_gain")).select(
+        "account_id", "date", F.sum("day_gain").over(in_year).alias("year_gain_amount"))
+    return sales.join(totals, ["account_id", "date"], "left").select(*sales.columns, "year_gain_amount")
+
+
 def holding_intervals(trades: DataFrame, as_of: dt.date) -> DataFrame:
     """Periods during which an account holds a positive quantity of a security.
 
@@ -406,3 +432,16 @@ w AS (
 SELECT isin, ticker, greatest(start, last) AS start_import_date, CAST(stop + 1 AS DATE) AS end_import_date
 FROM w WHERE stop > last
 """
+
+REALISED_GAINS_SQL = """
+WITH s AS (
+  SELECT t.id, t.account_id, t.isin, t.date, t.quantity, t.net_amount,
+         (SELECT CAST(sum(p.quantity * p.net_unit_price) AS DOUBLE) / sum(p.quantity) FROM security_trades p
+          WHERE p.isin = t.isin AND p.operation_type = 'purchase' AND p.date <= t.date) AS unit_cost
+  FROM security_trades t WHERE t.operation_type = 'sale'
+)
+SELECT id, account_id, isin, date, quantity, unit_cost, net_amount, quantity * unit_cost,
+       CAST(net_amount AS DOUBLE) - quantity * unit_cost,
+       sum(CAST(net_amount AS DOUBLE) - quantity * unit_cost) OVER (PARTITION BY account_id, year(date) ORDER BY date)
+FROM s
+"""

@@ -53,10 +53,11 @@ def normalize_transactions(transactions: DataFrame, payee_rules: DataFrame) -> D
     payee comes from today's payee rules.
     """
     base = transactions.select(
-        "path", "position", F.col("transaction_id").try_cast("bigint").alias("id"), "account_id", "date",
+        "path", "modified_at", "position", F.col("transaction_id").try_cast("bigint").alias("id"), "account_id", "date",
         "payee", "memo", (F.col("amount") <= 0).alias("is_expense"), F.abs("amount").alias("amount"))
     return with_clean_payee(base, payee_rules).select(
-        "path", "position", "id", "account_id", "date", "payee", "memo", "is_expense", "amount", "clean_payee")
+        "path", "modified_at", "position", "id", "account_id", "date", "payee", "memo", "is_expense", "amount",
+        "clean_payee")
 
 
 def derive_broker_accounts(account_ids: DataFrame) -> DataFrame:

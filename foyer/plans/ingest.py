@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from foyer.operators import loaders, portfolio, statements
 from foyer.plans.store import Store
+from foyer.session import saved
 from foyer.sources import broker, market, ofx
 from foyer.sources.inbox import scan_inbox
 
@@ -31,34 +32,41 @@ def _hashed_id(*cols: Column) -> Column:
     return -F.xxhash64(*cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) - 1
 
 
-def file_status(landed: DataFrame) -> DataFrame:
-    """Outcome of each inbox file for a run: ``path, kind, outcome, error``."""
-    errors = ofx.statement_errors(landed).unionByName(broker.export_errors(landed))
-    files = scan_inbox(landed).select("path", "kind")
-    return files.join(errors, ["path"], "left").select(
-        "path", "kind",
-        F.when(F.col("error").isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("outcome"), "error")
+def _outcomes(files: DataFrame, kind: str) -> DataFrame:
+    return files.select(
+        "path", F.lit(kind).alias("kind"),
+        F.when(F.col("error").isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("outcome"), "error", "content")
 
 
-def _accepted(landed: DataFrame, errors: DataFrame) -> DataFrame:
-    ok = errors.filter(F.col("error").isNull()).select("path")
-    return landed.join(ok, ["path"], "left_semi")
+def checked_files(landed: DataFrame) -> DataFrame:
+    """Outcome of each inbox file for a run, with its content: ``path, kind, outcome, error, content``."""
+    return _outcomes(ofx.parsed_statements(landed), "ofx").unionByName(
+        _outcomes(broker.parsed_exports(landed), "csv"))
 
 
-def accepted_files(landed: DataFrame) -> DataFrame:
-    """Listing rows of the inbox files that pass their checks."""
-    errors = ofx.statement_errors(landed).unionByName(broker.export_errors(landed))
-    return _accepted(landed, errors)
+def file_status(landed: DataFrame) -> DataFrame:
+    """Outcome of each inbox file for a run: ``path, kind, outcome, error``."""
+    return checked_files(landed).drop("content")
 
 
-def record_status(store: Store, landed: DataFrame, status: DataFrame, run: str) -> DataFrame:
-    """Persist each file's outcome with its path and content."""
-    rows = status.join(landed.select("path", "content"), ["path"]).select(
+def record_status(store: Store, checked: DataFrame, run: str) -> DataFrame:
+    """Persist each checked file's outcome with its path and content."""
+    rows = checked.select(
         "path", F.sha2(F.col("content"), 256).alias("content_sha256"), "content", "kind", "outcome", "error",
         F.lit(run).alias("run"), F.current_timestamp().alias("recorded_at"))
     return store.append("file_status", rows, run)
 
 
+def loadable_statements(landed: DataFrame) -> DataFrame:
+    """Parsed statement files that pass their checks, saved so that each file is parsed once."""
+    return saved(ofx.parsed_statements(landed), "parsed").filter(F.col("error").isNull())
+
+
+def loadable_exports(landed: DataFrame) -> DataFrame:
+    """Parsed broker exports that pass their checks, saved so that each file is parsed once."""
+    return saved(broker.parsed_exports(landed), "parsed").filter(F.col("error").isNull())
+
+
 def pending_files(store: Store, landed: DataFrame) -> DataFrame:
     """Inbox listing rows not yet loaded: already-successful (path, content) pairs are skipped."""
     done = store.read("file_status").filter(F.col("outcome") == SUCCESS).select("path", "content_sha256")
@@ -80,20 +88,21 @@ def known_dimensions(store: Store) -> DataFrame:
     return accounts.unionByName(banks).unionByName(currencies).unionByName(types)
 
 
-def account_rows(new_accounts: DataFrame, blocks: DataFrame) -> DataFrame:
+def account_rows(new_accounts: DataFrame, blocks: DataFrame, order: tuple[str, ...] = loaders.BY_PATH) -> DataFrame:
     """New accounts as the store keeps them, with type and currency as their first statement writes them."""
     raw = blocks.groupBy(F.col("account_id").alias("id")).agg(
-        F.min(F.struct("path", "block", "account_type", "currency")).alias("first"))
+        F.min(F.struct(*order, "block", "account_type", "currency")).alias("first"))
     return new_accounts.join(raw, ["id"]).select(
         "id", "name", F.col("first.account_type").alias("account_type"),
         F.lower("first.account_type").contains(statements.CHECKING).alias("is_checking_account"),
         F.col("first.currency").alias("currency"), "bank_id")
 
 
-def append_balances(store: Store, blocks: DataFrame, run: str = "load") -> DataFrame:
+def append_balances(store: Store, blocks: DataFrame, run: str = "load",
+                    order: tuple[str, ...] = loaders.BY_PATH) -> DataFrame:
     """Append the statements' new balances with their ids; returns them as written."""
     stored = store.read("balance_snapshots")
-    balances = loaders.load_balances(blocks, stored)
+    balances = loaders.load_balances(blocks, stored, order)
     return store.append("balance_snapshots", balances.join(
         loaders.assign_ids(balances, stored), ["account_id", "date"]), run)
 
@@ -104,35 +113,51 @@ def with_bar_ids(bars: DataFrame) -> DataFrame:
 
 
 def ingest_bank_statements(store: Store, landed: DataFrame, run: str = "statements",
-                           record: bool = True) -> DataFrame:
-    """Load every readable statement of the inbox; returns the inserted transactions."""
-    errors = ofx.statement_errors(landed)
-    accepted = _accepted(landed, errors)
-    # Parsed once and saved in the shared checkpoint folder; every load below reads it.
-    blocks = ofx.ofx_accounts(accepted).checkpoint()
+                           order: tuple[str, ...] = loaders.BY_PATH) -> DataFrame:
+    """Load every readable statement of the inbox; returns the inserted transactions.
+
+    ``order`` decides which file wins when several hold the same new key.
+    """
+    files = saved(ofx.parsed_statements(landed), "parsed")
+    written = load_statements(store, files, run, order)
+    record_status(store, _outcomes(files, "ofx"), run)
+    return written
+
+
+def load_statements(store: Store, files: DataFrame, run: str, order: tuple[str, ...] = loaders.BY_PATH) -> DataFrame:
+    """Append what parsed statement files add, dimensions first; returns the inserted transactions."""
+    accepted = files.filter(F.col("error").isNull())
+    blocks = ofx.statement_blocks(accepted)
     known = known_dimensions(store)
     store.append("banks", loaders.load_banks(blocks, known), run)
     store.append("currencies", loaders.load_currencies(blocks, known), run)
     store.append("account_types", loaders.load_account_types(blocks, known), run)
-    new_accounts = loaders.load_accounts(blocks, store.read("bank_accounts"))
-    store.append("bank_accounts", account_rows(new_accounts, blocks), run)
-    append_balances(store, blocks, run)
-    normalized = statements.normalize_transactions(ofx.ofx_transactions(accepted),
-                                                   store.read("payee_rules")).checkpoint()
-    new_tx = loaders.load_transactions(normalized, store.read("ledger_entries"))
+    new_accounts = loaders.load_accounts(blocks, store.read("bank_accounts"), order)
+    store.append("bank_accounts", account_rows(new_accounts, blocks, order), run)
+    append_balances(store, blocks, run, order)
+    normalized = statements.normalize_transactions(ofx.statement_transactions(accepted), store.read("payee_rules"))
+    new_tx = loaders.load_transactions(normalized, store.read("ledger_entries"), order)
     written = store.append("ledger_entries", new_tx, run)
-    if record:
-        record_status(store, landed, file_status(landed).filter(F.col("kind") == "ofx"), run)
     return written.select("id", "account_id", "date", "payee", "clean_payee", "memo", "amount", "is_expense")
 
 
 def ingest_broker_exports(store: Store, landed: DataFrame, run: str = "exports",
-                          record: bool = True) -> DataFrame:
-    """Load every valid broker export of the inbox; returns the inserted operations."""
-    errors = broker.export_errors(landed)
-    accepted = _accepted(landed, errors)
-    ops = broker.operation_rows(accepted).checkpoint()
-    ids = broker.broker_account_id(accepted)
+                          order: tuple[str, ...] = loaders.BY_PATH) -> DataFrame:
+    """Load every valid broker export of the inbox; returns the inserted operations.
+
+    ``order`` decides which file wins when several hold the same new key.
+    """
+    files = saved(broker.parsed_exports(landed), "parsed")
+    written = load_exports(store, files, run, order)
+    record_status(store, _outcomes(files, "csv"), run)
+    return written
+
+
+def load_exports(store: Store, files: DataFrame, run: str, order: tuple[str, ...] = loaders.BY_PATH) -> DataFrame:
+    """Append what parsed broker exports add, dimensions first; returns the inserted operations."""
+    accepted = files.filter(F.col("error").isNull())
+    ops = broker.export_operations(accepted)
+    ids = accepted.select("path", "account_id")
     new_accounts = statements.derive_broker_accounts(ids).join(
         store.read("bank_accounts").select("id"), ["id"], "left_anti")
     # The investment account type, the broker "bank" and the currency exist first.
@@ -144,12 +169,9 @@ def ingest_broker_exports(store: Store, landed: DataFrame, run: str = "exports",
     store.append("account_types", loaders.load_account_types(broker_dims, known), run)
     store.append("bank_accounts", new_accounts.select(
         "id", "name", "account_type", F.lit(False).alias("is_checking_account"), "currency", "bank_id"), run)
-    store.append("instruments", loaders.load_securities(ops, store.read("instruments")), run)
-    new_ops = loaders.load_security_operations(ops.filter(F.col("account_id").isNotNull()),
-                                               store.read("security_trades"))
+    store.append("instruments", loaders.load_securities(ops, store.read("instruments"), order), run)
+    new_ops = loaders.load_security_operations(ops, store.read("security_trades"), order)
     written = store.append("security_trades", with_operation_ids(new_ops), run)
-    if record:
-        record_status(store, landed, file_status(landed).filter(F.col("kind") == "csv"), run)
     return written.select("date", "isin", "operation_type", "quantity", "net_amount", "gross_amount",
                           "net_unit_price", "gross_unit_price", "fees", "account_id")
 
@@ -190,10 +212,11 @@ def process_inbox(store: Store, landed: DataFrame, as_of: dt.date, run: str = "i
     per flow and outcome for this run.
     """
     candidates = pending_files(store, landed)
-    status = file_status(candidates)
-    ingest_bank_statements(store, candidates, run + "-ofx", record=False)
-    ingest_broker_exports(store, candidates, run + "-csv", record=False)
+    statement_files = saved(ofx.parsed_statements(candidates), "parsed")
+    export_files = saved(broker.parsed_exports(candidates), "parsed")
+    load_statements(store, statement_files, run + "-ofx")
+    load_exports(store, export_files, run + "-csv")
     refresh_market_data(store, landed, as_of, run + "-market")
-    recorded = record_status(store, candidates, status, run)
-    return (recorded.groupBy(F.col("kind").alias("flow"), "outcome")
+    outcomes = _outcomes(statement_files, "ofx").unionByName(_outcomes(export_files, "csv"))
+    return (record_status(store, outcomes, run).groupBy(F.col("kind").alias("flow"), "outcome")
             .agg(F.count(F.lit(1)).alias("files")))

@@ -86,7 +86,10 @@ class Store:
             frames.append(self.spark.read.parquet(replaced[-1][2]))
         elif self.has_base(name):
             frames.append(self.spark.read.parquet(table_path(self.base, name)))
-        frames += [self.spark.read.parquet(p) for seq, kind, p in entries if kind == "append" and seq > start]
+        # Appends share the table's schema, so one scan reads them all however many there are.
+        appended = [p for seq, kind, p in entries if kind == "append" and seq > start]
+        if appended:
+            frames.append(self.spark.read.parquet(*appended))
         if not frames:
             return self.spark.createDataFrame([], self.schema(name))
         schema = frames[0].schema

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew
 # splitting, and no web UI.
@@ -62,3 +62,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "foyer-runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared one and read it back."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

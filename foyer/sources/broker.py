@@ -3,7 +3,8 @@
 Lines 1-4 are a preamble (line 3 carries the 11-digit account number),
 line 5 is the header and each later non-empty line is one operation.  Fields
 are taken by header name, so column order may vary between files.  Each file
-is one row until its lines are exploded.
+is parsed and checked within its own row, so its content never moves between
+tasks; operations are exploded from that row.
 """
 
 from __future__ import annotations
@@ -35,38 +36,72 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
-def broker_files(landed: DataFrame) -> DataFrame:
-    """Inbox broker exports with their lines and account number (NULL when line 3 has none)."""
-    files = inbox_files(landed, "csv")
-    lines = _lines(F.col("text"))
+def _rows(lines: Column, header: Column) -> Column:
+    """The file's data lines as structs of the columns read, with their line numbers."""
+    def row(line: Column, i: Column) -> Column:
+        fields = F.split(line, ";")
+
+        def field(name: str) -> Column:
+            pos = F.array_position(header, F.lit(name)).cast("int")
+            return F.when(pos > 0, F.try_element_at(fields, pos))
+
+        return F.struct((i + 1).cast("int").alias("line"), (line == "").alias("is_empty"),
+                        *[field(h).alias(c) for h, c in COLUMNS])
+
+    return F.filter(F.transform(lines, row), lambda r: (r["line"] > HEADER_LINE) & ~r["is_empty"])
+
+
+def parsed_exports(landed: DataFrame) -> DataFrame:
+    """Inbox broker exports, one row each: ``path, modified_at, content, account_id, rows, error``.
+
+    ``rows`` holds the data lines as text (NULL when the file is not valid
+    UTF-8).  ``error`` tells why the file fails, or is NULL when it loads: it
+    is not valid UTF-8, has no account number on line 3, or a row with an ISIN
+    has a Montant Net without digits, a non-integer Quantité or a Date not in
+    yyyy-MM-dd.
+    """
+    lines = F.col("lines")
     account = F.regexp_extract(F.coalesce(F.try_element_at(lines, F.lit(ACCOUNT_LINE)), F.lit("")),
                                ACCOUNT_NUMBER, 0)
-    return files.select(
-        "path", "modified_at", "valid_utf8",
-        F.when(F.col("valid_utf8"), lines).alias("lines"),
-        F.when(F.col("valid_utf8") & (account != ""), account.cast("bigint")).alias("account_id"))
+    header = F.split(F.coalesce(F.try_element_at(lines, F.lit(HEADER_LINE)), F.lit("")), ";")
+    parsed = (inbox_files(landed, "csv")
+              .withColumn("lines", F.when(F.col("valid_utf8"), _lines(F.col("text"))))
+              .withColumn("header", header)
+              .select("path", "modified_at", "content", "valid_utf8",
+                      F.when(F.col("valid_utf8") & (account != ""), account.cast("bigint")).alias("account_id"),
+                      _rows(lines, F.col("header")).alias("rows")))
+
+    def any_operation(bad) -> Column:
+        return F.exists("rows", lambda r: (F.coalesce(r["isin"], F.lit("")) != "") & bad(r))
+
+    row_error = F.concat_ws(
+        "; ",
+        F.when(any_operation(lambda r: ~F.coalesce(r["date"].rlike(ISO_DATE), F.lit(False))
+                             | F.try_to_date(r["date"], "yyyy-MM-dd").isNull()), F.lit("Date is not yyyy-MM-dd")),
+        F.when(any_operation(lambda r: parse_french_amount(r["montant_net"], 4).isNull()),
+               F.lit("Montant Net without digits")),
+        F.when(any_operation(lambda r: ~F.coalesce(is_integer_text(r["quantite"]), F.lit(False))
+                             | r["quantite"].try_cast("int").isNull()), F.lit("Quantité is not an integer")))
+    error = (F.when(~F.col("valid_utf8"), F.lit("not valid UTF-8"))
+             .when(F.col("account_id").isNull(), F.lit("no account number on line 3"))
+             .otherwise(F.nullif(row_error, F.lit(""))))
+    return parsed.select("path", "modified_at", "content", "valid_utf8", "account_id", "rows", error.alias("error"))
 
 
 def broker_account_id(landed: DataFrame) -> DataFrame:
     """Account number of each valid UTF-8 broker export: first run of 11 digits on line 3."""
-    return broker_files(landed).filter("valid_utf8").select("path", "account_id")
+    return parsed_exports(landed).filter("valid_utf8").select("path", "account_id")
 
 
-def broker_rows(landed: DataFrame) -> DataFrame:
-    """Data rows of valid UTF-8 broker exports as raw text, columns taken by header name."""
-    files = broker_files(landed).filter("valid_utf8")
-    header = F.split(F.coalesce(F.try_element_at("lines", F.lit(HEADER_LINE)), F.lit("")), ";")
-    with_header = files.select("path", "account_id", header.alias("header"),
-                               F.posexplode("lines").alias("i", "line"))
-    data = with_header.filter((F.col("i") >= HEADER_LINE) & (F.col("line") != ""))
-    fields = F.split(F.col("line"), ";")
+def export_rows(files: DataFrame) -> DataFrame:
+    """Data rows of parsed exports as raw text, columns taken by header name."""
+    return files.select("path", "modified_at", "account_id", F.explode("rows").alias("r")).select(
+        "path", "modified_at", "r.line", "account_id", *[f"r.{c}" for _, c in COLUMNS])
 
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at(fields, pos))
 
-    return data.select("path", (F.col("i") + 1).cast("int").alias("line"), "account_id",
-                       *[field(h).alias(c) for h, c in COLUMNS])
+def broker_rows(landed: DataFrame) -> DataFrame:
+    """Data rows of the valid UTF-8 broker exports as raw text."""
+    return export_rows(parsed_exports(landed)).drop("modified_at")
 
 
 def _operation_type(operation: Column) -> Column:
@@ -76,21 +111,21 @@ def _operation_type(operation: Column) -> Column:
             .otherwise(F.lit("tax")))
 
 
-def operation_rows(landed: DataFrame) -> DataFrame:
-    """Broker rows with a non-empty ISIN, classified and priced.
+def export_operations(files: DataFrame) -> DataFrame:
+    """Rows of parsed exports with a non-empty ISIN, classified and priced.
 
     ``gross_amount`` is net + fees for a sale and net - fees otherwise; unit
     prices are amount / quantity rounded half to even to 4 places, NULL when
     the quantity is 0.  Amounts are parsed as the source does (see
     ``parse_french_amount``).
     """
-    rows = broker_rows(landed).filter(F.coalesce(F.col("isin"), F.lit("")) != "")
+    rows = export_rows(files).filter(F.coalesce(F.col("isin"), F.lit("")) != "")
     op_type = _operation_type(F.col("operation"))
     quantity = F.col("quantite").try_cast("int")
     net = parse_french_amount(F.col("montant_net"), 4)
     fees = parse_fee(F.coalesce(F.col("frais"), F.lit("")))
     priced = rows.select(
-        "path", "line", "account_id", "date", "valeur", "isin", "quantite", "montant_net",
+        "path", "modified_at", "line", "account_id", "date", "valeur", "isin", "quantite", "montant_net",
         op_type.alias("operation_type"), quantity.alias("quantity"),
         net.alias("net_amount"), fees.alias("fees"))
     gross = F.when(F.col("operation_type") == "sale", F.col("net_amount") + F.col("fees")).otherwise(
@@ -106,26 +141,6 @@ def operation_rows(landed: DataFrame) -> DataFrame:
         F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("trade_date"))
 
 
-def export_errors(landed: DataFrame) -> DataFrame:
-    """Why each inbox broker export fails, or NULL when it loads: ``path, error``.
-
-    A file fails when it is not valid UTF-8, has no account number on line 3,
-    or a row with an ISIN has a Montant Net without digits, a non-integer
-    Quantité or a Date not in yyyy-MM-dd.
-    """
-    files = broker_files(landed)
-    ops = operation_rows(landed)
-    bad_rows = ops.select("path", F.concat_ws("; ", F.array_compact(F.array(
-        F.when(F.col("net_amount").isNull(), F.lit("Montant Net without digits")),
-        F.when(~F.coalesce(is_integer_text(F.col("quantite")), F.lit(False))
-               | F.col("quantity").isNull(), F.lit("Quantité is not an integer")),
-        F.when(~F.coalesce(F.col("date").rlike(ISO_DATE), F.lit(False)) | F.col("trade_date").isNull(),
-               F.lit("Date is not yyyy-MM-dd"))))).alias("reason")).filter(F.col("reason") != "")
-    row_errors = bad_rows.groupBy("path").agg(
-        F.concat_ws("; ", F.array_sort(F.collect_set("reason"))).alias("row_error"))
-    head = files.select(
-        "path",
-        F.when(~F.col("valid_utf8"), F.lit("not valid UTF-8"))
-        .when(F.col("account_id").isNull(), F.lit("no account number on line 3")).alias("file_error"))
-    return head.join(row_errors, ["path"], "left").select(
-        "path", F.coalesce("file_error", "row_error").alias("error"))
+def operation_rows(landed: DataFrame) -> DataFrame:
+    """Operations of the valid UTF-8 broker exports, classified and priced."""
+    return export_operations(parsed_exports(landed)).drop("modified_at")

@@ -4,8 +4,8 @@ Tag values are read with regular expressions on the decoded text, which
 covers both dialects: a leaf value runs from its opening tag to the next
 ``<``.  Aggregates (``STMTRS``, ``STMTTRN``, ``LEDGERBAL``) are closed in
 both dialects, so statement blocks and transactions are cut on their closing
-tags.  Each file is one row until the final explode, so a file is parsed by
-one task and files are spread over all executors.
+tags.  Each file is parsed and checked within its own row, so its content
+never moves between tasks; blocks and transactions are exploded from that row.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from foyer.sources.inbox import inbox_files
 STATEMENT = r"(?s)<STMTRS>(.*?)</STMTRS>"
 TRANSACTION = r"(?s)<STMTTRN>(.*?)</STMTTRN>"
 CLOSING_TAG = r"(?i)</OFX>"
+AMOUNT = "decimal(18,2)"
 
 
 def tag_value(text: Column, tag: str) -> Column:
@@ -33,68 +34,91 @@ def _balance_text(block: Column) -> Column:
     return tag_value(ledger, "BALAMT")
 
 
-def statement_files(landed: DataFrame) -> DataFrame:
-    """Inbox statement files with ``readable``: valid UTF-8 with the closing OFX tag."""
-    files = inbox_files(landed, "ofx")
-    readable = F.col("valid_utf8") & F.col("text").rlike(CLOSING_TAG)
-    return files.withColumn("readable", readable)
-
-
-def _blocks(files: DataFrame) -> DataFrame:
-    """One row per statement block of readable files, with its transactions array."""
-    readable = files.filter("readable")
-    with_blocks = readable.select(
-        "path", "modified_at", tag_value(F.col("text"), "DTSERVER").alias("dtserver"),
-        F.transform(F.regexp_extract_all(F.col("text"), F.lit(STATEMENT), 1),
-                    lambda b: F.struct(b.alias("body"),
-                                       F.regexp_extract_all(b, F.lit(TRANSACTION), 1).alias("trns"))
-                    ).alias("blocks"))
-    # Number of transactions before each block, for file-level positions.
-    offsets = F.aggregate(F.col("blocks"), F.array(F.lit(0)),
-                          lambda acc, b: F.array_append(acc, F.element_at(acc, -1) + F.size(b["trns"])))
-    exploded = with_blocks.select("path", "modified_at", "dtserver", offsets.alias("offsets"),
-                                  F.posexplode("blocks").alias("i", "b"))
-    body = F.col("b.body")
-    return exploded.select(
-        "path", "modified_at",
-        (F.col("i") + 1).cast("int").alias("block"),
-        tag_value(body, "BANKID").alias("routing_number"),
-        tag_value(body, "ACCTID").alias("account_text"),
-        tag_value(body, "ACCTTYPE").alias("account_type"),
-        tag_value(body, "CURDEF").alias("currency"),
-        _balance_text(body).alias("balance_text"),
-        F.col("dtserver"),
-        F.element_at("offsets", F.col("i") + 1).alias("offset"),
-        F.col("b.trns").alias("trns"))
+def _transaction(text: Column) -> Column:
+    posted, amount = tag_value(text, "DTPOSTED"), tag_value(text, "TRNAMT")
+    return F.struct(
+        posted.alias("dtposted"), ofx_date(posted).alias("date"),
+        amount.alias("trnamt"), amount.try_cast(AMOUNT).alias("amount"),
+        tag_value(text, "FITID").alias("fitid"),
+        unescape(tag_value(text, "NAME")).alias("payee"),
+        unescape(tag_value(text, "MEMO")).alias("memo"))
 
 
-def ofx_accounts(landed: DataFrame) -> DataFrame:
-    """One row per statement block of the readable statement files.
+def _block(text: Column) -> Column:
+    return F.struct(
+        tag_value(text, "BANKID").alias("routing_number"),
+        tag_value(text, "ACCTID").try_cast("bigint").alias("account_id"),
+        tag_value(text, "ACCTTYPE").alias("account_type"),
+        tag_value(text, "CURDEF").alias("currency"),
+        _balance_text(text).alias("balance_text"),
+        F.transform(F.regexp_extract_all(text, F.lit(TRANSACTION), 1), _transaction).alias("transactions"))
+
+
+def parsed_statements(landed: DataFrame) -> DataFrame:
+    """Inbox statement files, one row each: ``path, modified_at, content, date, blocks, error``.
+
+    ``blocks`` holds the statements with their transactions (NULL when the file
+    is unreadable).  ``error`` tells why the file fails, or is NULL when it
+    loads: it is not valid UTF-8, lacks the closing OFX tag, or has a FITID
+    that is not an integer or a TRNAMT, DTPOSTED or BALAMT that does not parse.
+    """
+    text = F.col("text")
+    file_error = (F.when(~F.col("valid_utf8"), F.lit("not valid UTF-8"))
+                  .when(~text.rlike(CLOSING_TAG), F.lit("no closing OFX tag")))
+    parsed = inbox_files(landed, "ofx").withColumn("file_error", file_error).select(
+        "path", "modified_at", "content", "file_error", ofx_date(tag_value(text, "DTSERVER")).alias("date"),
+        F.when(F.col("file_error").isNull(),
+               F.transform(F.regexp_extract_all(text, F.lit(STATEMENT), 1), _block)).alias("blocks"))
+
+    def unparsed(source: Column, value: Column) -> Column:
+        return source.isNotNull() & value.isNull()
+
+    def in_transactions(bad) -> Column:
+        return F.exists("blocks", lambda b: F.exists(b["transactions"], bad))
+
+    content_error = F.concat_ws(
+        "; ",
+        F.when(F.exists("blocks", lambda b: unparsed(b["balance_text"], b["balance_text"].try_cast(AMOUNT))),
+               F.lit("BALAMT does not parse")),
+        F.when(in_transactions(lambda t: unparsed(t["dtposted"], t["date"])), F.lit("DTPOSTED does not parse")),
+        F.when(in_transactions(lambda t: unparsed(t["fitid"], t["fitid"].try_cast("bigint"))),
+               F.lit("FITID is not an integer")),
+        F.when(in_transactions(lambda t: unparsed(t["trnamt"], t["amount"])), F.lit("TRNAMT does not parse")))
+    return parsed.select("path", "modified_at", "content", "date", "blocks",
+                         F.coalesce("file_error", F.nullif(content_error, F.lit(""))).alias("error"))
+
+
+def statement_blocks(files: DataFrame) -> DataFrame:
+    """One row per statement block of parsed files.
 
     ``date`` is the calendar date (UTC) of the file's server time, not of the
     balance itself.
     """
-    blocks = _blocks(statement_files(landed))
-    return blocks.select(
-        "path", "block", "routing_number",
-        F.col("account_text").try_cast("bigint").alias("account_id"),
-        "account_type", "currency",
-        F.col("balance_text").try_cast("decimal(18,2)").alias("balance"),
-        ofx_date(F.col("dtserver")).alias("date"))
-
-
-def _transaction_fields(blocks: DataFrame) -> DataFrame:
-    exploded = blocks.select("*", F.posexplode("trns").alias("j", "t")).drop("trns")
-    t = F.col("t")
+    exploded = files.select("path", "modified_at", "date", F.posexplode("blocks").alias("i", "b"))
     return exploded.select(
-        "path", "modified_at", "block", "routing_number", "account_text", "account_type", "currency",
-        "balance_text",
-        (F.col("offset") + F.col("j") + 1).cast("int").alias("position"),
-        tag_value(t, "DTPOSTED").alias("dtposted"),
-        tag_value(t, "TRNAMT").alias("trnamt"),
-        tag_value(t, "FITID").alias("fitid"),
-        unescape(tag_value(t, "NAME")).alias("payee"),
-        unescape(tag_value(t, "MEMO")).alias("memo"))
+        "path", "modified_at", (F.col("i") + 1).cast("int").alias("block"), "b.routing_number", "b.account_id",
+        "b.account_type", "b.currency", F.col("b.balance_text").try_cast(AMOUNT).alias("balance"), "date")
+
+
+def statement_transactions(files: DataFrame) -> DataFrame:
+    """One row per transaction of parsed files, with its account's attributes.
+
+    ``position`` counts the file's transactions from 1 over all its blocks.
+    """
+    flat = F.flatten(F.transform("blocks", lambda b: F.transform(b["transactions"], lambda t: F.struct(
+        b["account_id"].alias("account_id"), b["routing_number"].alias("routing_number"),
+        b["account_type"].alias("account_type"), b["currency"].alias("currency"),
+        b["balance_text"].alias("balance_text"), t.alias("t")))))
+    exploded = files.select("path", "modified_at", F.posexplode(flat).alias("i", "r"))
+    return exploded.select(
+        "path", "modified_at", (F.col("i") + 1).cast("int").alias("position"), "r.account_id", "r.routing_number",
+        "r.account_type", "r.currency", F.col("r.balance_text").try_cast(AMOUNT).alias("balance"),
+        "r.t.date", "r.t.payee", "r.t.memo", "r.t.amount", F.col("r.t.fitid").alias("transaction_id"))
+
+
+def ofx_accounts(landed: DataFrame) -> DataFrame:
+    """One row per statement block of the readable statement files."""
+    return statement_blocks(parsed_statements(landed)).drop("modified_at")
 
 
 def ofx_transactions(landed: DataFrame) -> DataFrame:
@@ -103,43 +127,4 @@ def ofx_transactions(landed: DataFrame) -> DataFrame:
     ``amount`` is signed; ``transaction_id`` is the FITID as written.  A FITID
     repeated within or across files gives repeated rows.
     """
-    tx = _transaction_fields(_blocks(statement_files(landed)))
-    return tx.select(
-        "path", "position",
-        F.col("account_text").try_cast("bigint").alias("account_id"),
-        "routing_number", "account_type", "currency",
-        F.col("balance_text").try_cast("decimal(18,2)").alias("balance"),
-        ofx_date(F.col("dtposted")).alias("date"),
-        "payee", "memo",
-        F.col("trnamt").try_cast("decimal(18,2)").alias("amount"),
-        F.col("fitid").alias("transaction_id"))
-
-
-def statement_errors(landed: DataFrame) -> DataFrame:
-    """Why each inbox statement file fails, or NULL when it loads: ``path, error``.
-
-    A file fails when it is not valid UTF-8, lacks the closing OFX tag, or has
-    a FITID that is not an integer or a TRNAMT, DTPOSTED or BALAMT that does
-    not parse.
-    """
-    files = statement_files(landed)
-    blocks = _blocks(files)
-    bad_balance = (blocks.filter(F.col("balance_text").isNotNull()
-                                 & F.col("balance_text").try_cast("decimal(18,2)").isNull())
-                   .select("path", F.lit("BALAMT does not parse").alias("reason")))
-    tx = _transaction_fields(blocks)
-    bad_tx = tx.select("path", F.concat_ws("; ", F.array_compact(F.array(
-        F.when(F.col("fitid").isNotNull() & F.col("fitid").try_cast("bigint").isNull(),
-               F.lit("FITID is not an integer")),
-        F.when(F.col("trnamt").isNotNull() & F.col("trnamt").try_cast("decimal(18,2)").isNull(),
-               F.lit("TRNAMT does not parse")),
-        F.when(F.col("dtposted").isNotNull() & ofx_date(F.col("dtposted")).isNull(),
-               F.lit("DTPOSTED does not parse"))))).alias("reason")).filter(F.col("reason") != "")
-    content_errors = bad_balance.unionByName(bad_tx).groupBy("path").agg(
-        F.concat_ws("; ", F.array_sort(F.collect_set("reason"))).alias("content_error"))
-    head = files.select(
-        "path",
-        F.when(~F.col("valid_utf8"), F.lit("not valid UTF-8"))
-        .when(~F.col("readable"), F.lit("no closing OFX tag")).alias("file_error"))
-    return head.join(content_errors, ["path"], "left").select(
-        "path", F.coalesce("file_error", "content_error").alias("error"))
+    return statement_transactions(parsed_statements(landed)).drop("modified_at")

@@ -64,6 +64,23 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                    None: (None, None)}
 
 
+def test_whole_texts_and_headers_name_their_licence(spark):
+    texts = dict(licenses.license_texts())
+    gnu = dict(licenses.HEADERS)["GPL-3.0"].replace(". ", ".\n#\n# ").replace(", ", ",\n# ")
+    mit = texts["MIT"].split("\n\n")[0]
+    files = {f"{name}/COPYING": (name, text) for name, text in texts.items()} | {
+        "GPL-3.0/inner.c": ("GPL-3.0", "int x;"),
+        "a.py": ("GPL-3.0", f"#!/usr/bin/python\n# a.py - made-up tool\n# Copyright (C) 2020 A. Name\n#\n# {gnu}\nimport os\n"),
+        "b.c": ("BSD-3-Clause", f"/*\n * Copyright (c) 2001 A. Name\n *\n{texts['BSD-3-Clause']}*/\nint main() {{}}\n"),
+        "c.txt": ("MIT", "Some words.\n\n" + " ".join(mit.split()) + "\n\nMore words."),
+        "d.rs": ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}"),
+        "f/LICENSE": (None, "слово\n" * 20_000),
+        "e.py": (None, "# Reads the table\nimport os")}
+    rows = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    got = {r.path: r.license for r in licenses.scan_licenses(rows).collect()}
+    assert got == {path: name for path, (name, _) in files.items()}
+
+
 def test_encoding_equals_the_library(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["", None, "a  b", "   lead and trail  ", "tabs\tand\nlines", "▁x ▁", "ｆｕｌｌ é ﬁ \x00",

@@ -26,6 +26,8 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg math iframe object".split())
+# All that can stand in a head, whose end tag may be left out: any other element ends it, and so does text.
+HEAD_PARTS = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that the start of another one of its kind ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -69,7 +71,15 @@ class BlockParser(HTMLParser):
             found.add("copyright sign")
         return found
 
+    def end_head(self) -> None:
+        """Close a head that is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+            self.unseen -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag in INLINE and not (tag == "ins" and attrs):
             self.links += tag == "a"
             return
@@ -108,6 +118,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

@@ -23,6 +23,13 @@ def test_main_text(spark):
     assert [r.text for r in got.orderBy("page_id").collect()] == ["A & B First bold text. More of it here.", "", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><p>Off</p></noscript><body>"])
+def test_a_head_without_end_tag_ends_where_the_body_starts(start):
+    head = "<html><head><meta charset=utf-8><title>Tab</title><style>p {}</style>"
+    assert [b.text for b in page_text.page_blocks(f"{head}{start}<p>One<p>Two")] == ["One", "Two"]
+    assert [b.text for b in page_text.page_blocks(f"{head}Bare <b>text</b>")] == ["Bare text"]
+
+
 def test_page_labels_on_unseen_layouts():
     wrong = total = 0
     for html, labels in labelled_pages.labelled_pages(60, seed=77):

@@ -4,7 +4,8 @@ A line is the set of its words. Words are ordered from rare to common by a table
 word counts. Two lines with a Jaccard similarity of at least ``similar`` share a word
 among the first ones of that order, so only those words are joined. The positions of
 the shared word, the lengths and a bitmap of each line rule out most pairs before the
-words themselves are compared. A line that resembles an earlier one is removed.
+words themselves are compared. Lines of so few words that only equal sets are similar
+are grouped by their words instead. A line that resembles an earlier one is removed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from foyer.llm.common import free_name, written
 
 SIMILAR = 0.8
-LEAST_WORDS = 5  # shorter lines always stay
 COUNTERS = 1 << 18  # words are counted by this many values of their hash; only the order depends on it
 
 SKETCH_LONGS = 4  # a power of two
@@ -85,15 +85,29 @@ def _sketch(codes: Column) -> Column:
 
 def _sets(lines: DataFrame, levels: Column, similar: float) -> DataFrame:
     """The word set of each different line: where the line comes first, the set's size, rarest words, and a bitmap
-    that every word flips one bit of."""
+    that every word flips one bit of; for short lines also a hash of all words."""
     coded = lines.select("doc_id", "line", _key(), _codes(F.col("content")).alias("codes"))
     sets = coded.select("doc_id", "line", "key", F.size("codes").alias("n"), _flips(F.col("codes")).alias("bits"), F.slice(
         _ranked(F.col("codes"), levels), F.lit(1), _first_words(F.size("codes"), similar)).alias("rarest"),
         # Similar lines mostly agree in the extremes of their hashes.
-        F.array(F.array_min("codes"), F.array_max("codes")).alias("marks"))
+        F.array(F.array_min("codes"), F.array_max("codes")).alias("marks"),
+        F.when(_only_like_equals(F.size("codes"), similar), F.xxhash64(F.sort_array("codes"))).alias("words"))
     return sets.groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.any_value("n").alias("n"), F.any_value("bits").alias("bits"),
-        F.any_value("rarest").alias("rarest"), F.any_value("marks").alias("marks")).filter(F.col("n") >= LEAST_WORDS)
+        F.any_value("rarest").alias("rarest"), F.any_value("marks").alias("marks"),
+        F.any_value("words").alias("words")).filter("n > 0")
+
+
+def _only_like_equals(size: Column, similar: float) -> Column:
+    """Whether one word more or less already makes a set of this size too different."""
+    return size < (size + 1) * F.lit(similar) - F.lit(1e-9)
+
+
+def equal_sets(sets: DataFrame) -> DataFrame:
+    """For each short line whose words an earlier one has too: its place ``first``, and that of the earliest, ``earlier``."""
+    short = sets.filter("words IS NOT NULL").select("words", F.struct("first.doc_id", "first.line", "key").alias("first"))
+    earliest = short.groupBy("words").agg(F.min("first").alias("earlier"))
+    return short.join(earliest, "words").filter(F.col("first") != F.col("earlier")).select("first", "earlier")
 
 
 def _key() -> Column:
@@ -185,20 +199,20 @@ def near_duplicate_lines(docs: DataFrame, similar: float = SIMILAR, id_col: str
     In a large group of near copies that settles almost every line, so the full search
     only pairs the others with the group.
 
-    Lines of fewer than ``LEAST_WORDS`` different words, null texts and rows without
-    an id have no part. Rows that repeat an id count as one document whose lines
+    Lines without words, null texts and rows without an id have no part. Rows that repeat an id count as one document whose lines
     coincide. An empty table gives an empty result.
     """
     lines = _lines(docs, id_col, text_col).filter(F.col("doc_id").isNotNull())
     levels = rarity_levels(docs.select(F.col(text_col).alias("content")))
-    sets = written(_sets(lines, levels, similar), "line-sets")
+    every = written(_sets(lines, levels, similar), "line-sets")
+    sets = every.filter("words IS NULL")
     led = written(_first_alike(written(leading_pairs(sets, similar), "leading-pairs"), sets, lines, similar), "led-lines")
     known = led.select("first.key", F.lit(True).alias("settled"))
     open_sets = sets.join(known, "key", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
     pairs = written(similar_sets(open_sets, similar), "line-pairs")
     more = _first_alike(pairs, sets, lines, similar)
-    alike = led.unionByName(more).groupBy("first").agg(F.min("earlier").alias("earlier"))
-    groups = sets.select("key", "first").join(alike.select("first.key", "earlier"), "key", "left")
+    alike = led.unionByName(more).unionByName(equal_sets(every)).groupBy("first").agg(F.min("earlier").alias("earlier"))
+    groups = every.select("key", "first").join(alike.select("first.key", "earlier"), "key", "left")
     place = F.struct("doc_id", "line")
     earlier = F.when(F.col("earlier").isNotNull(), F.struct("earlier.doc_id", "earlier.line"))
     return lines.select("doc_id", "line", _key()).join(groups, "key").filter(

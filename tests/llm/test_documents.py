@@ -71,10 +71,12 @@ def test_a_known_slot_with_another_digest_is_no_member():
 
 
 def test_duplicate_lines_match_all_pairs(spark, rows):
-    lines = [(i, at, set(re.split(r"\s+", line.lower().strip(" ")))) for i, t, _ in rows if t
-             for at, line in enumerate(t.split("\n"))]
-    lines = [x for x in lines if len(x[2]) >= line_dedup.LEAST_WORDS]
-    want = {b[:2] for a, b in combinations(lines, 2) if len(a[2] & b[2]) >= 0.8 * len(a[2] | b[2])}
+    short = ["Read more", "all four words here", "", "more  read", "Read more", "now all four words here", "Read", "read more on"]
+    rows = [*rows, (910, "\n".join(short), "s0"), (911, "Read more\n\nread", "s1")]
+    lines = [(i, at, set(line.lower().split())) for i, t, _ in rows if t for at, line in enumerate(t.split("\n"))]
+    lines = [x for x in lines if x[2]]
+    want = {b[:2] for a, b in combinations(lines, 2) if a[:2] != b[:2] and len(a[2] & b[2]) >= 0.8 * len(a[2] | b[2])}
+    assert {(910, 3), (910, 4), (910, 5), (911, 0), (911, 2)} <= want
     docs = frame(spark, rows)
     by_document = line_dedup.line_duplicates_by_document(docs)
     assert {(r.doc_id, x) for r in by_document.collect() for x in r.removed_lines} == want

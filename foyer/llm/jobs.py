@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foyer.llm import (exact_dedup, hilbert_neighbours, line_dedup, packing, page_text, quality_attention,
-                       sentencepiece_bpe, shingle_join, warc)
+from foyer.llm import (exact_dedup, hilbert_neighbours, importance_resampling, line_dedup, packing, page_text,
+                       quality_attention, repeated_passages, sentencepiece_bpe, shingle_join, warc)
 from foyer.session import run_dir
 from foyer.sources.tables import read_table
 
@@ -73,3 +73,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100."""
     vectors = read_table(spark, root, "embeddings")
     return hilbert_neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A fourth of the documents, drawn so that they resemble the benchmark's texts."""
+    return importance_resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what stays."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -46,19 +46,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, the byte where each begins in the joined texts
-    (one line end after each text), and the number of words of each text."""
-    joined = b"\n".join(texts).lower() + b"\n"
-    data = np.frombuffer(joined, np.uint8)
-    blank = _BLANK[data]
-    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
-    first, end = edges[0::2], edges[1::2]
+def run_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of bytes from ``first`` up to ``end``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[first]) * powers(_INVERSE, len(data))[first])
+    return mix((sums[end] - sums[first]) * powers(_INVERSE, len(data))[first])
+
+
+def word_edges(texts: list[bytes], data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word begins and ends in ``data``, the joined texts with one line end after each,
+    and the number of words of each text."""
+    edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
+    first, end = edges[0::2], edges[1::2]
     limits = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return hashes, first, np.diff(np.searchsorted(first, limits))
+    return first, end, np.diff(np.searchsorted(first, limits))
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, the byte where each begins in the joined texts
+    (one line end after each text), and the number of words of each text."""
+    data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
+    first, end, counts = word_edges(texts, data)
+    return run_hashes(data, first, end), first, counts
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

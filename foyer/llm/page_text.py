@@ -26,6 +26,7 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg math iframe object".split())
+SELF_CLOSING = frozenset(("svg", "math"))  # elements of other vocabularies, which "/>" ends as in XML
 # All that can stand in a head, whose end tag may be left out: any other element ends it, and so does text.
 HEAD_PARTS = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that the start of another one of its kind ends.
@@ -104,6 +105,8 @@ class BlockParser(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in SELF_CLOSING:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE and tag != "ins":

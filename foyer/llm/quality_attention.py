@@ -55,9 +55,10 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     kinds += np.repeat(np.arange(len(text)), length) * N_CLASSES
     out[:, :N_CLASSES] = np.bincount(kinds, minlength=len(text) * N_CLASSES).reshape(-1, N_CLASSES)
     out[:, :N_CLASSES] /= np.maximum(length, 1)[:, None]
+    before = np.arange(len(hashes)) - np.repeat(ends - counts, counts)  # words of the text before each word
     for at, back in enumerate(BACK):
         same = np.zeros(len(hashes) + 1)
-        same[back:-1] = hashes[back:] == hashes[:-back]
+        same[back:-1] = (hashes[back:] == hashes[:-back]) & (before[back:] >= back)
         out[:, N_CLASSES + at] = (np.append(np.cumsum(same), 0)[word + words - 1] - np.append(np.cumsum(same), 0)[
             np.maximum(word - 1, -1)]) / np.maximum(words, 1)
     out[:, -3] = np.log1p(words)

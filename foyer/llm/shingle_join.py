@@ -59,6 +59,9 @@ def shingle_sets(docs: DataFrame, words: int, id_col: str = "doc_id", text_col:
 def _pack(bucket: np.ndarray, owner: np.ndarray, values: np.ndarray, extra: np.ndarray, sets: np.ndarray,
           sizes: np.ndarray) -> pd.DataFrame:
     """One row per bucket: its values in the order of their owners, and each owner's count of them."""
+    columns = ["bucket", "sets", "sizes", "counts", "low", "high"]
+    if not len(bucket):  # no text has words, or no two sets share a shingle
+        return pd.DataFrame(columns=columns)
     order = np.lexsort((owner, bucket))
     bucket, owner, values, extra = bucket[order], owner[order], values[order], extra[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
@@ -69,7 +72,7 @@ def _pack(bucket: np.ndarray, owner: np.ndarray, values: np.ndarray, extra: np.n
         rows.append((int(bucket[first]), sets[own].tobytes(), sizes[own].astype(np.uint32).tobytes(),
                      np.diff(starts, append=end - first).astype(np.uint32).tobytes(), values[first:end].tobytes(),
                      extra[first:end].tobytes()))
-    return pd.DataFrame(rows, columns=["bucket", "sets", "sizes", "counts", "low", "high"])
+    return pd.DataFrame(rows, columns=columns)
 
 
 def _unpack(rows: pd.DataFrame, low: type, high: type) -> tuple[np.ndarray, ...]:

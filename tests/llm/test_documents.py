@@ -53,6 +53,13 @@ def test_similar_documents_match_all_pairs(spark, rows, size, share):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("texts", [["a b c", "d e f", "g h"], [None, None], ["", " "], ["word " * 900_000, None, None]])
+def test_documents_without_a_common_shingle_stay_apart(spark, texts):
+    docs = frame(spark, [(i, t, "s") for i, t in enumerate(texts)]).coalesce(1)
+    assert sorted((r.doc_id, r.component_id) for r in shingle_join.similar_documents(docs).collect()) == [
+        (i, i) for i in range(len(texts))]
+
+
 def test_exact_duplicates_keep_the_largest_id(spark, rows):
     got = {r.doc_id: (r.keep_id, r.group_size) for r in
            exact_dedup.exact_duplicates(frame(spark, rows), keys_per_bucket=10).collect()}
@@ -128,6 +135,14 @@ def test_quality_model_on_held_out_documents(spark, data_root):
     assert ((scores.score >= 0.7) == (scores.quality == 1)).mean() > 0.95
 
 
+def test_a_text_gets_the_same_features_alone_and_after_others():
+    texts = [b"one two one", b"", b"one one two " * 100, b"two", b"two two one"]
+    together, passages = quality_attention.passage_features(texts)
+    alone = [quality_attention.passage_features([t])[0] for t in texts]
+    assert list(passages) == [len(x) for x in alone]
+    np.testing.assert_allclose(together, np.concatenate(alone), rtol=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     assert shingle_join.similar_documents(none).count() == 0

@@ -30,6 +30,11 @@ def test_a_head_without_end_tag_ends_where_the_body_starts(start):
     assert [b.text for b in page_text.page_blocks(f"{head}Bare <b>text</b>")] == ["Bare text"]
 
 
+def test_a_closed_drawing_hides_nothing():
+    html = '<div><svg class="i"/><p>One</p><p>Two <math/> three</p><svg><path/><text>No</text></svg><p>Four</p></div>'
+    assert [b.text for b in page_text.page_blocks(html)] == ["One", "Two", "three", "Four"]
+
+
 def test_page_labels_on_unseen_layouts():
     wrong = total = 0
     for html, labels in labelled_pages.labelled_pages(60, seed=77):

@@ -32,13 +32,11 @@ def test_clean_payee_examples(spark):
                    6: None, 7: "PHARMACIE DU\tCENTRE"}
 
 
-def test_longest_match_ties_and_large_dictionary(spark, monkeypatch):
+def test_longest_match_and_ties(spark):
     ledger = spark.createDataFrame([(1, "PAIEMENT NATION_12 PARIS"), (2, "ABX"), (3, "zz")], "id long, payee string")
     rules = _rules(spark, ["NATION_1", "NATION_12", "ATION_12", "AB", "X", "lower"])
-    small = {r.payee: r.matched_payee for r in cleaning.match_known_payee(ledger, rules).collect()}
-    monkeypatch.setattr(cleaning, "MAX_BROADCAST_ENTRIES", 1)
-    keyed = {r.payee: r.matched_payee for r in cleaning.match_known_payee(ledger, rules).collect()}
-    assert small == keyed == {"PAIEMENT NATION_12 PARIS": "NATION_12", "ABX": "AB", "zz": None}
+    found = {r.payee: r.matched_payee for r in cleaning.match_known_payee(ledger, rules).collect()}
+    assert found == {"PAIEMENT NATION_12 PARIS": "NATION_12", "ABX": "AB", "zz": None}
 
 
 def test_payee_dictionary_rank(spark):

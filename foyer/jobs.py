@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foyer.operators import (balances, budget, cleaning, constraints, loaders, loans, portfolio, spending, statements,
-                             summary)
+from foyer.operators import (balances, budget, cleaning, constraints, loaders, loans, portfolio, returns, spending,
+                             statements, summary, transfers)
 from foyer.plans import ingest, reports
 from foyer.plans.store import Store
 from foyer.session import run_dir
@@ -59,6 +59,10 @@ def monthly_income_expense(spark: SparkSession, root: str) -> DataFrame:
     return spending.monthly_income_expense(monthly, t.bank_accounts, t.spend_categories)
 
 
+def match_internal_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.match_internal_transfers(Tables(spark, root).ledger_entries)
+
+
 # Payee cleaning ------------------------------------------------------------
 
 def payee_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -130,6 +134,11 @@ def securities_to_enrich(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.securities_to_enrich(Tables(spark, root).instruments)
 
 
+def investment_annual_return(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return returns.investment_annual_return(t.security_trades, t.daily_bars, as_of)
+
+
 # Balances -------------------------------------------------------------------
 
 def latest_balance(spark: SparkSession, root: str) -> DataFrame:

@@ -204,6 +204,17 @@ def refresh_market_data(store: Store, landed: DataFrame, as_of: dt.date, run: st
     return written.select("isin", "date", "open_price", "close_price", "high", "low", "volume")
 
 
+def _load_inbox(store: Store, candidates: DataFrame, market_files: DataFrame, as_of: dt.date, run: str,
+                order: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Load statements, then exports, then market data; returns the parsed statements and exports."""
+    statement_files = saved(ofx.parsed_statements(candidates), "parsed")
+    export_files = saved(broker.parsed_exports(candidates), "parsed")
+    load_statements(store, statement_files, run + "-ofx", order)
+    load_exports(store, export_files, run + "-csv", order)
+    refresh_market_data(store, market_files, as_of, run + "-market")
+    return statement_files, export_files
+
+
 def process_inbox(store: Store, landed: DataFrame, as_of: dt.date, run: str = "inbox") -> DataFrame:
     """One full pass: statements, then broker exports, then the market refresh.
 
@@ -211,12 +222,67 @@ def process_inbox(store: Store, landed: DataFrame, as_of: dt.date, run: str = "i
     candidate's outcome is recorded.  Returns the number of candidate files
     per flow and outcome for this run.
     """
-    candidates = pending_files(store, landed)
-    statement_files = saved(ofx.parsed_statements(candidates), "parsed")
-    export_files = saved(broker.parsed_exports(candidates), "parsed")
-    load_statements(store, statement_files, run + "-ofx")
-    load_exports(store, export_files, run + "-csv")
-    refresh_market_data(store, landed, as_of, run + "-market")
+    statement_files, export_files = _load_inbox(
+        store, pending_files(store, landed), landed, as_of, run, loaders.BY_PATH)
     outcomes = _outcomes(statement_files, "ofx").unionByName(_outcomes(export_files, "csv"))
     return (record_status(store, outcomes, run).groupBy(F.col("kind").alias("flow"), "outcome")
             .agg(F.count(F.lit(1)).alias("files")))
+
+
+# Arrivals -------------------------------------------------------------------------
+# A stream hands files over in portions. What each file holds is kept in ``file_keys``, so that the
+# rows that the store gained can be traced to files whatever the portions were.
+
+def _operation_key(**renamed: str) -> Column:
+    return F.concat_ws("|", *[F.col(renamed.get(c, c)).cast("string") for c in loaders.OPERATION_KEY])
+
+
+def _file_keys(statement_files: DataFrame, export_files: DataFrame) -> DataFrame:
+    """How often each loadable file holds each key: a transaction id, or what identifies an operation."""
+    ids = ofx.statement_transactions(statement_files.filter(F.col("error").isNull())).select(
+        F.lit("ofx").alias("flow"), "path", "modified_at",
+        F.col("transaction_id").try_cast("bigint").cast("string").alias("key")).filter("key IS NOT NULL").distinct()
+    operations = broker.export_operations(export_files.filter(F.col("error").isNull())).select(
+        F.lit("csv").alias("flow"), "path", "modified_at",
+        _operation_key(date="trade_date").alias("key"))
+    return ids.withColumn("rows", F.lit(1).cast("bigint")).unionByName(
+        operations.groupBy("flow", "path", "modified_at", "key").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def process_arrivals(store: Store, arrived: DataFrame, as_of: dt.date, run: str) -> None:
+    """Load one portion of arriving files as ``process_inbox`` does, the earliest arrival first.
+
+    The market refresh considers every quote file that has arrived so far. A
+    portion that is handed over again after a stop adds nothing twice.
+    """
+    store.append("market_files", arrived.filter(
+        F.col("path").startswith(market.QUOTES) | F.col("path").startswith(market.PROFILES)), run)
+    arrivals = store.read("market_files").dropDuplicates(["path", "modified_at"])
+    statement_files, export_files = _load_inbox(store, arrived, arrivals, as_of, run, loaders.BY_ARRIVAL)
+    store.append("file_keys", _file_keys(statement_files, export_files), run)
+    record_status(store, _outcomes(statement_files, "ofx").unionByName(_outcomes(export_files, "csv")), run)
+
+
+def latest_outcomes(store: Store) -> DataFrame:
+    """Each recorded file's latest outcome: ``path, flow, outcome``."""
+    return store.read("file_status").groupBy("path").agg(
+        F.max_by(F.struct(F.col("kind").alias("flow"), "outcome"), "recorded_at").alias("last")).select("path", "last.*")
+
+
+def rows_gained_per_file(store: Store) -> DataFrame:
+    """One row per arrived inbox file: ``path, flow, outcome, inserted``.
+
+    ``inserted`` is the number of transactions or operations that the store gained
+    from the file. Of several loaded files with the same new key, the earliest one
+    counts.
+    """
+    gained = store.appended("ledger_entries").select(F.lit("ofx").alias("flow"), F.col("id").cast("string").alias("key"))
+    gained = gained.unionByName(store.appended("security_trades").select(
+        F.lit("csv").alias("flow"), _operation_key().alias("key"))).distinct()
+    outcomes = latest_outcomes(store)
+    loaded = store.read("file_keys").join(outcomes.filter(F.col("outcome") == SUCCESS), ["path", "flow"], "left_semi")
+    first = loaded.join(gained, ["flow", "key"]).groupBy("flow", "key").agg(
+        F.min(F.struct("modified_at", "path", "rows")).alias("file"))
+    inserted = first.groupBy("file.path").agg(F.sum("file.rows").alias("inserted"))
+    return outcomes.join(inserted, ["path"], "left").select(
+        "path", "flow", "outcome", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"))

@@ -1,10 +1,12 @@
 """The statement stream: arrival order within a micro-batch, and restarts."""
 
+import datetime as dt
 import os
 
 from compare import data_dir
+from foyer.plans import ingest
 from foyer.plans.store import Store
-from foyer.streaming.inbox_stream import stream_bank_statements
+from foyer.streaming.inbox_stream import stream_bank_statements, stream_process_inbox
 
 # Made-up statement for the test, with one transaction.
 STATEMENT = ("<OFX><DTSERVER>20240315120000<STMTRS><CURDEF>EUR<BANKID>99999<ACCTID>99999999999<ACCTTYPE>CHECKING"
@@ -33,3 +35,33 @@ def test_earlier_arrival_wins_and_a_restart_loads_late_files(spark, tmp_path):
     # A file older than all those already loaded arrives while the stream is stopped.
     _land(inbox, "c.ofx", 1_600_000_000, amount="-3.00", id=987654321988)
     assert run() == {987654321987: 1.0, 987654321988: 3.0}
+
+
+# Made-up broker export for the test, with twin rows.
+EXPORT = ("Made up\n\nCompte 88888888888\n\nDate;Opération;Valeur;ISIN;Quantité;Montant Net;Frais;\n"
+          + 2 * "2024-01-20;Achat comptant;FUND;XX0000000001;3;-30,00 €;0,00;\n" + "2024-01-21;Versement;;;;5,00;;\n")
+
+
+def test_the_full_pass_gives_the_same_for_any_portions_and_after_a_restart(spark, tmp_path):
+    def run(name, most):
+        inbox, store = tmp_path / name / "to_process", Store(spark, data_dir("sf0.001"), os.fspath(tmp_path / f"{name}-s"))
+
+        def pass_over():
+            stream_process_inbox(spark, os.fspath(tmp_path / name), store, os.fspath(tmp_path / f"{name}-c"),
+                                 dt.date(2026, 12, 31), most).awaitTermination()
+            return {r.path[11:]: (r.flow, r.outcome, r.inserted) for r in ingest.rows_gained_per_file(store).collect()}
+
+        _land(inbox, "late.ofx", 1_700_000_300, amount="-2.00", id=987654321987)
+        _land(inbox, "early.ofx", 1_700_000_100, amount="-1.00", id=987654321987)
+        _land(inbox, "broken[1].ofx", 1_700_000_200, amount="-3.00", id="A1")
+        for file, modified in (("b.csv", 1_700_000_150), ("a.csv", 1_700_000_150)):
+            (inbox / file).write_text(EXPORT)
+            os.utime(inbox / file, (modified, modified))
+        first = pass_over()
+        _land(inbox, "broken[1].ofx", 1_700_000_400, amount="-3.00", id=987654321988)
+        return first, pass_over(), store.appended("security_trades").count(), store.appended("ledger_entries").count()
+
+    first = {"late.ofx": ("ofx", "success", 0), "early.ofx": ("ofx", "success", 1), "b.csv": ("csv", "success", 0),
+             "a.csv": ("csv", "success", 2), "broken[1].ofx": ("ofx", "failed", 0)}
+    repaired = first | {"broken[1].ofx": ("ofx", "success", 1)}
+    assert run("together", None) == run("apart", 2) == (first, repaired, 2, 2)

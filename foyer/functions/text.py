@@ -6,13 +6,22 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lower-case Latin letters that carry a diacritic with a canonical
-# decomposition, and the base letter each one folds to (same positions).
-ACCENTED = "àáâãäåāăąçćĉċčďèéêëēĕėęěĝğġģĥìíîïĩīĭįĵķĺļľñńņňòóôõöōŏőŕŗřśŝşšșţťțùúûüũūŭůűųŵýÿŷźżž"
-UNACCENTED = "aaaaaaaaacccccdeeeeeeeeegggghiiiiiiiijklllnnnnoooooooorrrssssstttuuuuuuuuuuwyyyzzz"
+# Blocks of the Latin letters with diacritics: Latin-1 to Latin Extended-B, and Latin Extended Additional.
+_LATIN = (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))
+
+
+def _base_letters() -> dict[str, str]:
+    """Each lower-case Latin letter that is a letter with diacritics, and that letter without them."""
+    parts = {chr(c): unicodedata.normalize("NFD", chr(c)) for c in _LATIN if chr(c).islower()}
+    return {letter: p[0] for letter, p in parts.items() if len(p) > 1}
+
+
+ACCENTED, UNACCENTED = map("".join, zip(*_base_letters().items()))
 # Accents stored as separate marks after their letter; folding drops them.
 MARKS = "".join(map(chr, range(0x300, 0x370)))
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foyer.operators import (balances, budget, cleaning, constraints, loaders, loans, portfolio, returns, spending,
-                             statements, summary, transfers)
+from foyer.operators import (balances, budget, cleaning, constraints, loaders, loans, payee_categories, planning,
+                             portfolio, rejects, returns, spending, statements, summary, transfers)
 from foyer.plans import ingest, reports
 from foyer.plans.store import Store
 from foyer.session import run_dir
@@ -59,6 +60,14 @@ def monthly_income_expense(spark: SparkSession, root: str) -> DataFrame:
     return spending.monthly_income_expense(monthly, t.bank_accounts, t.spend_categories)
 
 
+def suggest_payee_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Proposals for the uncategorised payees; the share of right ones on held-out rules goes to ``model_measures``."""
+    store = _store(spark, root, "payee-categories")
+    rules = store.read("payee_rules")
+    store.append("model_measures", payee_categories.held_out_share(rules).withColumn("model", F.lit("payee categories")))
+    return payee_categories.suggest_payee_categories(uncategorised_payees(spark, root), rules)
+
+
 def match_internal_transfers(spark: SparkSession, root: str) -> DataFrame:
     return transfers.match_internal_transfers(Tables(spark, root).ledger_entries)
 
@@ -181,6 +190,21 @@ def planned_transactions_history(spark: SparkSession, root: str, as_of: dt.date
     return budget.planned_transactions_history(t.recurring_plans, t.ledger_entries, as_of)
 
 
+def suggest_recurring_plans(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.suggest_recurring_plans(t.ledger_entries, t.recurring_plans, as_of)
+
+
+def cash_flow_forecast(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.cash_flow_forecast(t.recurring_plans, t.balance_snapshots, t.ledger_entries, as_of)
+
+
+def category_budget_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    monthly = transactions_monthly_details(spark, root)
+    return planning.category_budget_vs_actual(monthly, Tables(spark, root).category_budgets)
+
+
 # Loans ----------------------------------------------------------------------
 
 def deferral_years(spark: SparkSession, root: str) -> DataFrame:
@@ -216,6 +240,12 @@ def file_status(spark: SparkSession, root: str) -> DataFrame:
     return recorded.select("path", "kind", "outcome", "error")
 
 
+def inbox_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every inbox record that the store refuses, written to the quarantine table ``inbox_rejects``."""
+    store = _store(spark, root, "rejects")
+    return store.append("inbox_rejects", rejects.inbox_rejects(store.read("landed_files"), store.read("payee_rules")))
+
+
 def ofx_accounts(spark: SparkSession, root: str) -> DataFrame:
     return ofx.ofx_accounts(Tables(spark, root).landed_files)
 

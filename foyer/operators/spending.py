@@ -43,8 +43,12 @@ def tag_payment_method(ledger: DataFrame, memo_rules: DataFrame) -> DataFrame:
             .select("id", "m.memo_rule_id", "m.payment_method_id", "m.method_name"))
 
 
-def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: DataFrame,
-                     categories: DataFrame) -> DataFrame:
+RESOLVED = ("id", "memo_rule_id", "payee_rule_id", "account_id", "date", "amount", "is_expense", "payment_method_id",
+            "category_id", "parent_category_id")
+
+
+def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: DataFrame, categories: DataFrame,
+                     columns: tuple[str, ...] = RESOLVED) -> DataFrame:
     """Payment method, category and parent category of each kept transaction.
 
     Rows: kept transactions, times each matching memo rule (no match drops
@@ -81,13 +85,8 @@ def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: Data
     parent = F.when(is_withdrawal, withdrawal).otherwise(
         F.coalesce("tag_parent_id", "rule_parent_id", "rule_category_id", uncategorised))
     return joined.select(
-        "id",
-        F.col("m.memo_rule_id").alias("memo_rule_id"),
-        "payee_rule_id", "account_id", "date", "amount", "is_expense",
-        F.col("m.payment_method_id").alias("payment_method_id"),
-        category.cast("bigint").alias("category_id"),
-        parent.cast("bigint").alias("parent_category_id"),
-    )
+        "*", "m.memo_rule_id", "m.payment_method_id", category.cast("bigint").alias("category_id"),
+        parent.cast("bigint").alias("parent_category_id")).select(*columns)
 
 
 def transactions_monthly_details(ledger: DataFrame, memo_rules: DataFrame, payee_rules: DataFrame,
@@ -127,11 +126,10 @@ def uncategorised_payees(ledger: DataFrame, memo_rules: DataFrame, payee_rules:
     Counts each transaction once, whatever the number of its memo or payee
     rule matches, to guide which payee rules to add next.
     """
-    resolved = resolve_category(ledger, memo_rules, payee_rules, categories)
+    resolved = resolve_category(ledger, memo_rules, payee_rules, categories,
+                                ("id", "clean_payee", "is_expense", "amount", "date", "category_id"))
     uncategorised = category_id_named(categories, UNCATEGORISED)
-    ids = resolved.filter(F.col("category_id") == uncategorised).select("id").distinct()
-    tx = ledger.select("id", "clean_payee", "is_expense", "amount", "date")
-    return (tx.join(ids, ["id"], "left_semi")
+    return (resolved.filter(F.col("category_id") == uncategorised).distinct()
             .groupBy("clean_payee", "is_expense")
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.sum("amount").alias("total_amount"),

@@ -28,6 +28,8 @@ EXTRA_SCHEMAS = {
     "account_types": "name_key string, is_checking_account boolean",
     "file_status": ("path string, content_sha256 string, content binary, kind string, outcome string, "
                     "error string, run string, recorded_at timestamp"),
+    "model_measures": "model string, measure string, value double, measured_on bigint",
+    "inbox_rejects": "path string, position int, rule string, value string",
     "file_keys": "flow string, path string, modified_at timestamp_ntz, key string, rows bigint",
     "market_files": "path string, modified_at timestamp_ntz, length bigint, content binary",
 }

@@ -16,6 +16,7 @@ TABLES = (
     "spend_categories",
     "payee_rules",
     "memo_rules",
+    "category_budgets",
     "bank_accounts",
     "ledger_entries",
     "balance_snapshots",

@@ -17,7 +17,7 @@ from foyer.operators import (balances, budget, cleaning, constraints, loaders, l
                              portfolio, rejects, returns, spending, statements, summary, transfers)
 from foyer.plans import ingest, reports
 from foyer.plans.store import Store
-from foyer.session import run_dir
+from foyer.session import run_dir, saved
 from foyer.sources import broker, inbox, market, ofx
 from foyer.sources.tables import Tables
 
@@ -290,7 +290,7 @@ def derive_currencies(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_transactions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    files = ofx.parsed_statements(t.landed_files)
+    files = saved(ofx.parsed_statements(t.landed_files), "parsed")
     return statements.normalize_transactions(ofx.statement_transactions(files), t.payee_rules).drop("modified_at")
 
 

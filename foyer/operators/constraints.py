@@ -23,35 +23,35 @@ class Rules:
     foreign: tuple[tuple[str, str, str], ...] = ()  # (column, parent table, parent column)
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
     max_length: dict[str, int] = field(default_factory=dict)
-    checks: dict[str, str] = field(default_factory=dict)  # rule name -> SQL predicate that must hold
+    digits: dict[str, int] = field(default_factory=dict)  # digits that a number may have before its point
 
 
 # The store's rules, per table.
 RULES = {
     "bank_accounts": Rules(
         key=("id",), not_null=("id", "name", "account_type", "currency", "is_checking_account"), unique=(("id",),),
-        max_length={"name": 128, "account_type": 45, "abbreviation": 16}),
+        max_length={"name": 128, "account_type": 45, "abbreviation": 16, "currency": 4}),
     "ledger_entries": Rules(
         key=("id",), not_null=("id", "account_id", "date", "amount", "is_expense", "user_ignore_transaction"),
         unique=(("id",),), foreign=(("account_id", "bank_accounts", "id"),),
         max_length={"payee": 256, "clean_payee": 128, "memo": 256},
-        checks={"amount is not negative": "amount >= 0"}),
+        digits={"amount": 8}),
     "balance_snapshots": Rules(
         key=("id",), not_null=("id", "account_id", "date", "value"), unique=(("id",), ("account_id", "date")),
-        foreign=(("account_id", "bank_accounts", "id"),)),
+        foreign=(("account_id", "bank_accounts", "id"),), digits={"value": 8}),
     "instruments": Rules(
         key=("isin",), not_null=("isin", "ticker", "name", "type", "currency"), unique=(("isin",),),
-        max_length={"isin": 12, "ticker": 32, "name": 128, "type": 32, "market": 64},
-        checks={"isin has 12 characters": "length(isin) = 12"}),
+        max_length={"isin": 12, "ticker": 32, "name": 128, "type": 32, "market": 64, "currency": 4}),
     "security_trades": Rules(
         key=("id",), not_null=("id", "date", "isin", "operation_type", "quantity", "net_amount", "gross_amount",
                                "net_unit_price", "account_id"),
         unique=(("id",),), foreign=(("isin", "instruments", "isin"), ("account_id", "bank_accounts", "id")),
         enums={"operation_type": ("purchase", "sale", "tax")},
-        checks={"quantity is positive": "quantity > 0"}),
+        digits={"net_amount": 6, "gross_amount": 6, "net_unit_price": 6, "gross_unit_price": 6, "fees": 8}),
     "daily_bars": Rules(
         key=("id",), not_null=("id", "isin", "date"), unique=(("id",), ("isin", "date")),
-        foreign=(("isin", "instruments", "isin"),)),
+        foreign=(("isin", "instruments", "isin"),),
+        digits={"open_price": 6, "close_price": 6, "high": 6, "low": 6}),
 }
 
 
@@ -59,7 +59,7 @@ def _row_key(cols: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def _broken_row_rules(rules: Rules) -> Column:
+def broken_row_rules(rules: Rules) -> Column:
     """The rules a row breaks by itself, as an array of ``rule, detail``."""
     def broken(condition: Column, rule: str, detail: Column) -> Column:
         return F.when(condition, F.struct(F.lit(rule).alias("rule"), detail.cast("string").alias("detail")))
@@ -69,17 +69,23 @@ def _broken_row_rules(rules: Rules) -> Column:
               for c, values in rules.enums.items()]
     found += [broken(F.length(c) > n, f"{c} at most {n} characters", F.length(c))
               for c, n in rules.max_length.items()]
-    found += [broken(~F.expr(predicate), name, F.lit(None)) for name, predicate in rules.checks.items()]
+    found += [broken(F.abs(c) >= 10 ** n, f"{c} has at most {n} digits before the point", F.col(c))
+              for c, n in rules.digits.items()]
     return F.array_compact(F.array(*found))
 
 
+def row_rejects(table: str, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that break a rule by themselves: ``table, rule, row_key, detail``."""
+    rules = RULES[table]
+    return batch.select(_row_key(rules.key).alias("row_key"), F.explode(broken_row_rules(rules)).alias("b")).select(
+        F.lit(table).alias("table"), "b.rule", "row_key", "b.detail")
+
+
 def check_constraints(table: str, batch: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Rows of ``batch`` that break a rule of ``table``: ``table, rule, row_key, detail``."""
     rules = RULES[table]
     key = _row_key(rules.key)
-    broken = _broken_row_rules(rules)
-    out = [batch.select(key.alias("row_key"), F.explode(broken).alias("b")).select(
-        F.lit(table).alias("table"), "b.rule", "row_key", "b.detail")]
+    out = [row_rejects(table, batch)]
 
     def rejects(df: DataFrame, rule: str, detail: Column) -> None:
         out.append(df.select(F.lit(table).alias("table"), F.lit(rule).alias("rule"), key.alias("row_key"),

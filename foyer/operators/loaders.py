@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foyer.operators.ordering import numbered
 from foyer.operators.statements import BROKER_CURRENCY, CHECKING, UNDEFINED
+from foyer.session import saved
 
 DEFAULT_COUNTRY = "FR"
 # Columns that tell which of a batch's files comes first.
@@ -85,9 +87,10 @@ def assign_ids(new_rows: DataFrame, stored: DataFrame, keys: tuple[str, str] = (
     account, day = F.col(keys[0]), F.datediff(F.col(keys[1]), F.lit("1970-01-01").cast("date"))
     fits = (account >= 0) & (account < F.lit(1 << 46)) & (day >= 0) & (day < 1 << 16)
     encoded = (-(account * F.lit(1 << 16) + day) - 1).cast("bigint")
-    lowest = stored.agg(F.least(F.min("id"), F.lit(-(1 << 62))).alias("lowest"))
-    numbered = new_rows.filter(~fits).select(*keys, F.row_number().over(Window.orderBy(*keys)).alias("number"))
-    rest = numbered.crossJoin(F.broadcast(lowest)).select(*keys, (F.col("lowest") - F.col("number")).alias("id"))
+    lowest = stored.agg(F.least(F.min("id"), F.lit(-(1 << 62))))
+    others = saved(new_rows.filter(~fits).select(*keys), "unusual-keys")
+    rest = numbered(others, [account, F.col(keys[1])]).select(
+        *keys, (lowest.scalar() - F.col("position") - 1).alias("id"))
     return new_rows.filter(fits).select(*keys, encoded.alias("id")).unionByName(rest)
 
 

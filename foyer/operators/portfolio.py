@@ -55,16 +55,17 @@ def running_position(trades: DataFrame) -> DataFrame:
         "id", "account_id", "isin", "date", "total_quantity")
 
 
-def purchase_cost_sums(trades: DataFrame) -> DataFrame:
-    """Running purchase cost and quantity per isin on each of its purchase days.
+def purchase_cost_sums(trades: DataFrame, sale_days: bool = False) -> DataFrame:
+    """Running purchase cost and quantity per isin on each of its purchase days, and on its sale days if wanted.
 
     ``cost_sum`` (sum of quantity x net unit price) and ``quantity_sum`` are
     exact, so money derived from the average cost can be rounded exactly.
     """
-    daily = (trades.filter(F.col("operation_type") == PURCHASE)
+    bought = F.col("operation_type") == PURCHASE
+    daily = (trades.filter(F.col("operation_type").isin(PURCHASE, SALE) if sale_days else bought)
              .groupBy("isin", "date")
-             .agg(F.sum(F.col("quantity") * F.col("net_unit_price")).alias("cost"),
-                  F.sum(F.col("quantity").cast("bigint")).alias("qty")))
+             .agg(F.sum(F.when(bought, F.col("quantity") * F.col("net_unit_price"))).alias("cost"),
+                  F.sum(F.when(bought, F.col("quantity").cast("bigint"))).alias("qty")))
     running = Window.partitionBy("isin").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return daily.select("isin", "date",
@@ -130,8 +131,8 @@ def holding_intervals(trades: DataFrame, as_of: dt.date) -> DataFrame:
         "account_id", "isin", "valid_from", "valid_to", "total_quantity")
 
 
-def _positions_with_cost(trades: DataFrame, as_of: dt.date) -> DataFrame:
-    cost = purchase_cost_sums(trades).select(
+def _positions_with_cost(trades: DataFrame, as_of: dt.date, carry_cost: bool) -> DataFrame:
+    cost = purchase_cost_sums(trades, carry_cost).select(
         "isin", F.col("date").alias("valid_from"), "cost_sum", "quantity_sum")
     return holding_intervals(trades, as_of).join(cost, ["isin", "valid_from"], "left")
 
@@ -156,12 +157,14 @@ def _interval_quotes(intervals: DataFrame, bars: DataFrame) -> DataFrame:
             .drop("month"))
 
 
-def valued_positions(trades: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFrame:
+def valued_positions(trades: DataFrame, bars: DataFrame, as_of: dt.date, carry_cost: bool = False) -> DataFrame:
     """Every position on every quote day of its interval, before portfolio columns.
 
-    Unrounded ``cost`` and ``gain_rate`` are kept for the portfolio return.
+    Unrounded ``cost`` and ``gain_rate`` are kept for the portfolio return. After a
+    sale, both are NULL until the next purchase, unless ``carry_cost`` keeps the
+    average cost known on the day of the sale.
     """
-    positions = _interval_quotes(_positions_with_cost(trades, as_of), bars)
+    positions = _interval_quotes(_positions_with_cost(trades, as_of, carry_cost), bars)
     qty = F.col("total_quantity")
     unit_exact = _exact_ratio(F.col("cost_sum"), F.col("quantity_sum"))
     cost_exact = _exact_ratio(qty * F.col("cost_sum"), F.col("quantity_sum"))
@@ -180,39 +183,37 @@ def _round_money(c: Column) -> Column:
     return F.round(c, 4).cast("decimal(28,4)")
 
 
-def portfolio_return_from(valued: DataFrame) -> DataFrame:
-    """Cost-weighted gain rate of the whole portfolio per quote day and its daily change."""
+def portfolio_days(valued: DataFrame) -> DataFrame:
+    """The portfolio's value, cost-weighted gain rate and daily change of that rate, per quote day."""
     # A position without a close price adds no gain, but its cost counts.
     per_day = valued.groupBy("date").agg(
-        F.sum(F.col("cost") * F.col("gain_rate")).alias("weighted"), F.sum("cost").alias("total_cost"))
+        F.sum(F.col("cost") * F.col("gain_rate")).alias("weighted"), F.sum("cost").alias("total_cost"),
+        F.sum("value").alias("day_value"))
     rate = F.try_divide(F.col("weighted"), F.nullif(F.col("total_cost"), F.lit(0.0)))
     # One row per quote day: the window is bounded by the calendar.
     previous = F.lag("rate").over(Window.orderBy("date"))
-    with_rate = per_day.select("date", rate.alias("rate"))
-    return with_rate.select(
-        "date",
+    return per_day.select("date", "day_value", rate.alias("rate")).select(
+        "date", "day_value",
         F.round("rate", 8).alias("global_gain_rate"),
         F.round(F.coalesce(F.col("rate") - previous, F.lit(0.0)), 8).alias("global_gain_rate_since_yesterday"))
 
 
 def portfolio_return(trades: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFrame:
     """Daily cost-weighted gain rate of the portfolio and its change since the previous quote day."""
-    return portfolio_return_from(valued_positions(trades, bars, as_of))
+    return portfolio_days(valued_positions(trades, bars, as_of)).drop("day_value")
 
 
 def securities_wallet_evolution(trades: DataFrame, bars: DataFrame, instruments: DataFrame,
-                                as_of: dt.date) -> DataFrame:
+                                as_of: dt.date, carry_cost: bool = False) -> DataFrame:
     """Every position valued on every quote day, with weight and portfolio return.
 
     Money is rounded to 4 places and rates to 8, half away from zero; a
     division by zero gives NULL.  Positions of securities missing from the
-    instruments table are left out.
+    instruments table are left out.  ``carry_cost``: see ``valued_positions``.
     """
-    valued = valued_positions(trades, bars, as_of)
-    day_total = valued.groupBy("date").agg(F.sum("value").alias("day_value"))
-    returns = portfolio_return_from(valued)
+    valued = valued_positions(trades, bars, as_of, carry_cost)
     names = instruments.select("isin", "name", "type")
-    out = (valued.join(day_total, ["date"]).join(returns, ["date"]).join(names, ["isin"]))
+    out = valued.join(portfolio_days(valued), ["date"]).join(names, ["isin"])
     gain = F.col("gain_exact")
     return out.select(
         "date", "account_id", "isin", "name", "type", "total_quantity",

@@ -48,7 +48,7 @@ RESOLVED = ("id", "memo_rule_id", "payee_rule_id", "account_id", "date", "amount
 
 
 def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: DataFrame, categories: DataFrame,
-                     columns: tuple[str, ...] = RESOLVED) -> DataFrame:
+                     columns: tuple[str, ...] = RESOLVED, first_match_only: bool = False) -> DataFrame:
     """Payment method, category and parent category of each kept transaction.
 
     Rows: kept transactions, times each matching memo rule (no match drops
@@ -57,12 +57,16 @@ def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: Data
     otherwise the category is the user tag, then the rule's category, then
     uncategorised, and the parent is the tag's parent, the rule category's
     parent, the rule category, then uncategorised.
+
+    With ``first_match_only``, the memo rule with the smallest id counts alone, and
+    a transaction that matches none stays, without a payment method.
     """
     kept = ledger.filter(~F.col("user_ignore_transaction")).select(
         "id", "account_id", "date", "amount", "is_expense", "memo", "clean_payee",
         "user_tag_category_id")
-    tagged = (with_memo_matches(kept, memo_rules)
-              .select("*", F.explode("memo_matches").alias("m"))
+    matched = with_memo_matches(kept, memo_rules)
+    matches = F.explode_outer(F.slice("memo_matches", 1, 1)) if first_match_only else F.explode("memo_matches")
+    tagged = (matched.select("*", matches.alias("m"))
               .drop("memo_matches", "memo"))
     rules = payee_rules.select(
         F.col("id").alias("payee_rule_id"), fold(F.col("payee")).alias("payee_key"),
@@ -90,13 +94,14 @@ def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: Data
 
 
 def transactions_monthly_details(ledger: DataFrame, memo_rules: DataFrame, payee_rules: DataFrame,
-                                 categories: DataFrame) -> DataFrame:
+                                 categories: DataFrame, first_match_only: bool = False) -> DataFrame:
     """Total amount per account, month, direction, category, parent and payment method.
 
     A memo matching k patterns counts k times, and a payee with two rules
-    counts twice, as in the category resolution.
+    counts twice, as in the category resolution, which also explains
+    ``first_match_only``.
     """
-    resolved = resolve_category(ledger, memo_rules, payee_rules, categories)
+    resolved = resolve_category(ledger, memo_rules, payee_rules, categories, first_match_only=first_match_only)
     keys = ["account_id", "month_last_day", "is_expense", "category_id", "parent_category_id",
             "payment_method_id"]
     monthly = (resolved.withColumn("month_last_day", month_end("date"))

@@ -32,12 +32,13 @@ def monthly_loans(schedule: DataFrame) -> DataFrame:
 
 
 def global_finance_data(history: DataFrame, income_expense: DataFrame, schedule: DataFrame,
-                        as_of: dt.date, months: int = RECENT_MONTHS) -> DataFrame:
+                        as_of: dt.date, months: int = RECENT_MONTHS, missing_as_zero: bool = False) -> DataFrame:
     """Monthly net-worth summary for month-ends after the month ``months`` before ``as_of``.
 
     Net assets are gross assets minus outstanding loans, rounded to cents;
     saving is income minus expenses and the saving rate is saving / income.
-    A missing side stays NULL.
+    A month without loans, income or expenses has NULL there and in what follows
+    from it, or 0 with ``missing_as_zero``.
     """
     cutoff = F.last_day(F.add_months(F.lit(as_of).cast("date"), -months))
     gross = monthly_gross_assets(history).filter(F.col("month_last_day") > cutoff)
@@ -46,6 +47,8 @@ def global_finance_data(history: DataFrame, income_expense: DataFrame, schedule:
         F.sum(F.when(F.col("is_expense"), F.col("amount"))).cast("decimal(28,2)").alias("expense_value"))
     loans = monthly_loans(schedule)
     joined = gross.join(loans, ["month_last_day"], "left").join(flows, ["month_last_day"], "left")
+    if missing_as_zero:
+        joined = joined.fillna(0, ["loaned_amount", "credit_value", "expense_value"])
     saving = (F.col("credit_value") - F.col("expense_value")).cast("decimal(28,2)")
     net = F.round(F.col("gross_asset_value").cast("double") - F.col("loaned_amount"), 2).cast("decimal(28,2)")
     return joined.select(

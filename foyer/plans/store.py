@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from foyer.operators import constraints
+from foyer.session import saved
 from foyer.sources.tables import table_path
 
 _ENTRY = re.compile(r"^(\d{8})-(append|replace)-[A-Za-z0-9_.-]+$")
@@ -28,6 +30,7 @@ EXTRA_SCHEMAS = {
     "account_types": "name_key string, is_checking_account boolean",
     "file_status": ("path string, content_sha256 string, content binary, kind string, outcome string, "
                     "error string, run string, recorded_at timestamp"),
+    "refused_rows": "table string, rule string, row_key string, detail string",
     "model_measures": "model string, measure string, value double, measured_on bigint",
     "inbox_rejects": "path string, position int, rule string, value string",
     "file_keys": "flow string, path string, modified_at timestamp_ntz, key string, rows bigint",
@@ -36,10 +39,16 @@ EXTRA_SCHEMAS = {
 
 
 class Store:
-    """Tables under ``base`` (read-only, ``<table>.parquet``) and ``root`` (written)."""
+    """Tables under ``base`` (read-only, ``<table>.parquet``) and ``root`` (written).
 
-    def __init__(self, spark: SparkSession, base: str | None, root: str):
+    A strict store refuses appended rows that don't fit its columns (missing
+    values, texts that are too long, amounts that are too large) and lists them in
+    ``refused_rows``. Otherwise all rows are kept.
+    """
+
+    def __init__(self, spark: SparkSession, base: str | None, root: str, strict: bool = False):
         self.spark = spark
+        self.strict = strict
         self.base = base
         self.root = root.rstrip("/")
 
@@ -129,6 +138,10 @@ class Store:
 
     def append(self, name: str, df: DataFrame, label: str = "load") -> DataFrame:
         """Append rows to a table in one committed step; returns the rows as written."""
+        if self.strict and name in constraints.RULES:
+            df = saved(conform(df, self.schema(name)), "checked")
+            self._write("refused_rows", constraints.row_rejects(name, df), "append", label)
+            df = df.filter(F.size(constraints.broken_row_rules(constraints.RULES[name])) == 0)
         path = self._write(name, df, "append", label)
         return self.spark.read.parquet(path)
 

@@ -111,19 +111,19 @@ def _operation_type(operation: Column) -> Column:
             .otherwise(F.lit("tax")))
 
 
-def export_operations(files: DataFrame) -> DataFrame:
+def export_operations(files: DataFrame, grouped: bool = False) -> DataFrame:
     """Rows of parsed exports with a non-empty ISIN, classified and priced.
 
     ``gross_amount`` is net + fees for a sale and net - fees otherwise; unit
     prices are amount / quantity rounded half to even to 4 places, NULL when
-    the quantity is 0.  Amounts are parsed as the source does (see
-    ``parse_french_amount``).
+    the quantity is 0.  ``grouped`` tells how amounts such as "1 234,56" are read
+    (see ``parse_french_amount``).
     """
     rows = export_rows(files).filter(F.coalesce(F.col("isin"), F.lit("")) != "")
     op_type = _operation_type(F.col("operation"))
     quantity = F.col("quantite").try_cast("int")
-    net = parse_french_amount(F.col("montant_net"), 4)
-    fees = parse_fee(F.coalesce(F.col("frais"), F.lit("")))
+    net = parse_french_amount(F.col("montant_net"), 4, grouped)
+    fees = parse_fee(F.coalesce(F.col("frais"), F.lit("")), grouped)
     priced = rows.select(
         "path", "modified_at", "line", "account_id", "date", "valeur", "isin", "quantite", "montant_net",
         op_type.alias("operation_type"), quantity.alias("quantity"),

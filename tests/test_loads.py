@@ -9,7 +9,7 @@ from compare import data_dir
 from foyer import jobs
 from foyer.functions.text import ACCENTED, UNACCENTED, fold, unescape
 from foyer.operators.loaders import assign_ids, update_security_info
-from foyer.operators.portfolio import portfolio_return_from
+from foyer.operators.portfolio import portfolio_days
 from foyer.operators.rules import with_memo_matches
 from foyer.sources.inbox import scan_inbox
 
@@ -53,8 +53,8 @@ def test_inbox_holds_only_files_directly_in_it(spark):
 def test_a_position_without_a_price_counts_in_the_portfolios_cost(spark):
     day = dt.date(2024, 5, 2)
     valued = spark.createDataFrame([(day, 100.0, 0.5), (day, 100.0, None), (day, None, None)],
-                                   "date date, cost double, gain_rate double")
-    assert portfolio_return_from(valued).first()["global_gain_rate"] == 0.25
+                                   "date date, cost double, gain_rate double").withColumn("value", F.lit(1))
+    assert portfolio_days(valued).first()["global_gain_rate"] == 0.25
 
 
 def test_tickers_that_differ_only_in_case_stay_two_instruments(spark):

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foyer.operators import (balances, budget, cleaning, constraints, loaders, loans, payee_categories, planning,
-                             portfolio, rejects, returns, spending, statements, summary, transfers)
+from foyer.operators import (balances, budget, cleaning, constraints, forecasts, ledger_checks, loaders, loans,
+                             payee_categories, planning, portfolio, rejects, returns, spending, statements, summary, transfers)
 from foyer.plans import ingest, reports
 from foyer.plans.store import Store
 from foyer.session import run_dir, saved
@@ -53,6 +53,14 @@ def uncategorised_payees(spark: SparkSession, root: str) -> DataFrame:
     return spending.uncategorised_payees(t.ledger_entries, t.memo_rules, t.payee_rules, t.spend_categories)
 
 
+def forecast_spending(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Expected spending per category; the errors on the last twelve months go to ``model_measures``."""
+    monthly = saved(forecasts.monthly_spending(transactions_monthly_details(spark, root)), "monthly-spending")
+    errors = forecasts.held_out_errors(monthly, as_of).withColumn("model", F.lit("spending forecast"))
+    _store(spark, root, "spending-forecast").append("model_measures", errors)
+    return forecasts.forecast_spending(monthly, as_of)
+
+
 def monthly_income_expense(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     monthly = spending.transactions_monthly_details(
@@ -148,6 +156,11 @@ def investment_annual_return(spark: SparkSession, root: str, as_of: dt.date = AS
     return returns.investment_annual_return(t.security_trades, t.daily_bars, as_of)
 
 
+def investment_monthly_gains(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return returns.investment_monthly_gains(t.security_trades, t.daily_bars, as_of)
+
+
 # Balances -------------------------------------------------------------------
 
 def latest_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -174,6 +187,38 @@ def account_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return balances.account_reconciliation(t.balance_snapshots, t.ledger_entries)
 
 
+def overdraft_periods(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return balances.overdraft_periods(t.bank_accounts, t.balance_snapshots, t.ledger_entries, as_of)
+
+
+# Checks of the ledger -------------------------------------------------------
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ledger_checks.report_reconciliation(t.ledger_entries, t.memo_rules, t.payee_rules,
+                                               transactions_monthly_details(spark, root))
+
+
+def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ledger_checks.duplicate_transactions(t.ledger_entries, t.balance_snapshots)
+
+
+def statement_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    periods = ofx.statement_periods(ingest.loadable_statements(t.landed_files))
+    return ledger_checks.statement_gaps(periods, t.ledger_entries, as_of)
+
+
+def reclean_ledger(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Write the ledger anew with today's clean payees; returns how the monthly category totals change."""
+    store = _load_store(spark, root, store_dir)
+    before, rules = store.read("ledger_entries"), store.read("payee_rules")
+    after = store.replace("ledger_entries", ledger_checks.recleaned(before, rules))
+    return ledger_checks.category_changes(before, after, store.read("memo_rules"), rules, store.read("spend_categories"))
+
+
 # Recurring plans --------------------------------------------------------------
 
 def expand_plans(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

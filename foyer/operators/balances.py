@@ -8,6 +8,8 @@ earliest ledger date is a scalar subquery, evaluated once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +121,36 @@ def account_reconciliation(snapshots: DataFrame, ledger: DataFrame) -> DataFrame
         (unexplained == 0).alias("is_reconciled"))
 
 
+def overdraft_periods(accounts: DataFrame, snapshots: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
+    """When each checking account was below zero at the end of the day, for how long and how deeply.
+
+    Balances are rebuilt from the account's latest snapshot. A balance holds until the
+    next day with transactions, so only such days have a row before the periods are
+    put together.
+    """
+    until = F.col("date") <= F.lit(as_of)
+    signed = F.when(F.col("is_expense"), -F.col("amount")).otherwise(F.col("amount"))
+    checking = accounts.filter("is_checking_account").select(F.col("id").alias("account_id"))
+    known = snapshots.filter(until).join(checking, ["account_id"], "left_semi")
+    days = known.select("account_id", "date", "value", F.lit(0).alias("flow")).unionByName(
+        ledger.filter(until).groupBy("account_id", "date").agg(F.sum(signed).alias("flow")), allowMissingColumns=True)
+    days = days.groupBy("account_id", "date").agg(F.max("value").alias("value"), F.sum("flow").alias("flow"))
+    by_day = Window.partitionBy("account_id").orderBy("date")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = days.withColumn("total", F.sum("flow").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # What the latest snapshot has beyond the flows up to its day was there from the start.
+    opening = F.last(F.col("value") - F.col("total"), ignorenulls=True).over(whole)
+    ends = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.lit(as_of))
+    spans = summed.select("account_id", "date", ends.alias("end_date"), (opening + F.col("total")).alias("balance"))
+    run = F.count_if(F.col("balance") >= 0).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    length = F.datediff("end_date", "date") + 1
+    periods = spans.withColumn("run", run).filter("balance < 0").groupBy("account_id", "run").agg(
+        F.min("date").alias("start_date"), F.max("end_date").alias("end_date"), F.sum(length).cast("int").alias("days"),
+        F.min("balance").cast("decimal(28,2)").alias("lowest_value"),
+        F.sum(F.col("balance") * length).cast("decimal(28,2)").alias("summed_value"))
+    return periods.drop("run").withColumn("is_open", F.col("end_date") == F.lit(as_of))
+
+
 # Reference SQL (DuckDB): the spine as a recursive walk back from the latest
 # snapshot, later flows as a correlated sum.
 LATEST_BALANCE_SQL = """
@@ -185,3 +217,22 @@ r AS (
 )
 SELECT account_id, date, value, rebuilt, value - rebuilt, unexplained, unexplained = 0 FROM r
 """
+
+OVERDRAFT_PERIODS_SQL = """
+WITH s AS (SELECT account_id, max(date) AS sd, arg_max(value, date) AS v, min(date) AS first FROM balance_snapshots
+           WHERE date <= :as_of AND account_id IN (SELECT id FROM bank_accounts WHERE is_checking_account)
+           GROUP BY account_id),
+f AS (SELECT account_id, date, sum(CASE WHEN is_expense THEN -amount ELSE amount END) AS flow
+      FROM ledger_entries WHERE date <= :as_of GROUP BY ALL),
+d AS (
+  SELECT account_id, sd, v, CAST(unnest(generate_series(
+    least(first, coalesce((SELECT min(date) FROM f WHERE f.account_id = s.account_id), first)), :as_of,
+    INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+c AS (SELECT d.*, sum(coalesce(flow, 0)) OVER (PARTITION BY d.account_id ORDER BY day) AS total
+      FROM d LEFT JOIN f ON f.account_id = d.account_id AND f.date = d.day),
+b AS (SELECT account_id, day, v + total - max(total) FILTER (day = sd) OVER (PARTITION BY account_id) AS balance FROM c),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS run
+      FROM b WHERE balance < 0)
+SELECT account_id, min(day), max(day), count(*), min(balance), sum(balance), max(day) = :as_of
+FROM r GROUP BY account_id, run
+"""

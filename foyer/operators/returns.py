@@ -10,9 +10,10 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foyer.functions.dates import month_start
 from foyer.operators.portfolio import PURCHASE, SALE, daily_positions
 
 MONEY = "decimal(28,4)"
@@ -117,6 +118,49 @@ def investment_annual_return(trades: DataFrame, bars: DataFrame, as_of: dt.date)
                          rate.alias("annual_return"))
 
 
+def _held_through_months(rows: DataFrame, keys: list[str], value: str, last: dt.date) -> DataFrame:
+    """Carry each key's last ``value`` of a month on to the months after it, until it changes: one row a month."""
+    monthly = rows.groupBy(*keys, month_start("date").alias("month")).agg(F.max_by(value, "date").alias(value))
+    following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), month_start(F.lit(last)))
+    return monthly.withColumn("until", until).select(
+        *keys, value, F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+
+def investment_monthly_gains(trades: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each investment account's change in value per month: money moved in or out, and market gain.
+
+    A security keeps its last known price in months without quotes. Values are NULL
+    while a held security has no price yet, and so are gains next to them. Months run
+    from the account's first purchase or sale to that of ``as_of``.
+    """
+    until = F.col("date") <= F.lit(as_of)
+    traded = trades.filter(until & F.col("operation_type").isin(PURCHASE, SALE))
+    held = _held_through_months(daily_positions(traded), ["account_id", "isin"], "total_quantity", as_of)
+    closes = _held_through_months(bars.filter(until & F.col("close_price").isNotNull()), ["isin"], "close_price", as_of)
+    value = F.col("total_quantity") * F.col("close_price")
+    closing = held.filter("total_quantity > 0").join(closes, ["isin", "month"], "left").groupBy("account_id", "month").agg(
+        F.when(F.count_if(value.isNull()) == 0, F.sum(value)).cast(MONEY).alias("value"), F.lit(True).alias("holds"))
+
+    def moved(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("operation_type") == kind, F.col("net_amount"))), F.lit(0)).cast(MONEY)
+
+    flows = traded.groupBy("account_id", month_start("date").alias("month")).agg(
+        moved(PURCHASE).alias("invested_amount"), moved(SALE).alias("withdrawn_amount"))
+    months = flows.groupBy("account_id").agg(F.explode(F.sequence(
+        F.min("month"), month_start(F.lit(as_of)), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    none = F.lit(0).cast(MONEY)
+    rows = months.join(flows, ["account_id", "month"], "left").join(closing, ["account_id", "month"], "left").select(
+        "account_id", "month", *[F.coalesce(c, none).alias(c) for c in ("invested_amount", "withdrawn_amount")],
+        F.when(F.col("holds"), F.col("value")).otherwise(none).alias("closing_value"))
+    by_month = Window.partitionBy("account_id").orderBy("month")
+    opening = F.when(F.row_number().over(by_month) == 1, none).otherwise(F.lag("closing_value").over(by_month))
+    gain = F.col("closing_value") - F.col("opening_value") - F.col("invested_amount") + F.col("withdrawn_amount")
+    return rows.withColumn("opening_value", opening).select(
+        "account_id", F.last_day("month").alias("month_last_day"), "opening_value", "invested_amount", "withdrawn_amount",
+        gain.cast(MONEY).alias("gain_amount"), "closing_value")
+
+
 # Reference SQL (DuckDB): all columns but the rate, which SQL can't solve for.
 INVESTED_AND_HELD_SQL = """
 WITH t AS (SELECT * FROM security_trades WHERE date <= :as_of AND operation_type IN ('purchase', 'sale')),
@@ -134,3 +178,31 @@ SELECT account_id, sum(net_amount) FILTER (operation_type = 'purchase') AS inves
        CASE WHEN any_value(holds) = 1 THEN any_value(v) ELSE 0 END AS final_value
 FROM t LEFT JOIN final USING (account_id) GROUP BY account_id HAVING invested_amount IS NOT NULL
 """
+
+INVESTMENT_MONTHLY_GAINS_SQL = """
+WITH t AS (SELECT * FROM security_trades WHERE date <= :as_of AND operation_type IN ('purchase', 'sale')),
+m AS (
+  SELECT account_id, last_day(CAST(unnest(generate_series(date_trunc('month', min(date)), date_trunc('month', :as_of),
+                                                          INTERVAL 1 MONTH)) AS DATE)) AS m
+  FROM t GROUP BY account_id),
+held AS (
+  SELECT m.account_id, m.m, t.isin, sum(CASE operation_type WHEN 'purchase' THEN quantity ELSE -quantity END) AS q
+  FROM m JOIN t ON t.account_id = m.account_id AND t.date <= m.m GROUP BY ALL HAVING q > 0),
+priced AS (
+  SELECT held.*, b.close_price
+  FROM held ASOF LEFT JOIN (SELECT * FROM daily_bars WHERE close_price IS NOT NULL AND date <= :as_of) b
+    ON b.isin = held.isin AND b.date <= held.m),
+v AS (
+  SELECT account_id, m, CASE WHEN count(*) = count(close_price) THEN sum(q * close_price) END AS v, 1 AS holds
+  FROM priced GROUP BY ALL),
+f AS (
+  SELECT account_id, last_day(date) AS m, sum(net_amount) FILTER (operation_type = 'purchase') AS i,
+         sum(net_amount) FILTER (operation_type = 'sale') AS w FROM t GROUP BY ALL),
+r AS (
+  SELECT m.account_id, m.m, coalesce(i, 0) AS i, coalesce(w, 0) AS w, CASE WHEN holds = 1 THEN v ELSE 0 END AS closing,
+         row_number() OVER a = 1 AS is_first FROM m LEFT JOIN v USING (account_id, m) LEFT JOIN f USING (account_id, m)
+  WINDOW a AS (PARTITION BY m.account_id ORDER BY m.m)),
+o AS (
+  SELECT *, CASE WHEN is_first THEN 0 ELSE lag(closing) OVER (PARTITION BY account_id ORDER BY m) END AS opening FROM r)
+SELECT account_id, m, opening, i, w, closing - opening - i + w, closing FROM o
+"""

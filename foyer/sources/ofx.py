@@ -51,6 +51,7 @@ def _block(text: Column) -> Column:
         tag_value(text, "ACCTTYPE").alias("account_type"),
         tag_value(text, "CURDEF").alias("currency"),
         _balance_text(text).alias("balance_text"),
+        ofx_date(tag_value(text, "DTSTART")).alias("covers_from"), ofx_date(tag_value(text, "DTEND")).alias("covers_to"),
         F.transform(F.regexp_extract_all(text, F.lit(TRANSACTION), 1), _transaction).alias("transactions"))
 
 
@@ -100,6 +101,11 @@ def statement_blocks(files: DataFrame) -> DataFrame:
         "b.account_type", "b.currency", F.col("b.balance_text").try_cast(AMOUNT).alias("balance"), "date")
 
 
+def statement_periods(files: DataFrame) -> DataFrame:
+    """The days that each statement block of parsed files covers: ``account_id, covers_from, covers_to``."""
+    return files.select(F.explode("blocks").alias("b")).select("b.account_id", "b.covers_from", "b.covers_to")
+
+
 def statement_transactions(files: DataFrame) -> DataFrame:
     """One row per transaction of parsed files, with its account's attributes.
 

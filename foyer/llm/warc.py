@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ DICTIONARY_BYTES = 32 << 10
 STEP = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
-                 "payload_bytes long, payload binary")
+                 "payload_bytes long, payload binary, record_id string")
 
 
 def mark_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -69,37 +70,79 @@ def write_record(page_id: int | None, url: str | None, digest: str, refers_to: i
     return "\r\n".join(lines).encode("utf-8") + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
+def _headers(lines: list[str]) -> dict[str, str]:
+    """Header names in lower case with their values; a line that starts with white space goes on with the one before."""
+    found, name = {}, None
+    for line in lines:
+        if line[:1] in (" ", "\t") and name:
+            found[name] += " " + line.strip()
+            continue
+        name, colon, value = line.partition(":")
+        if not colon:
+            raise ValueError(f"not a WARC header: {line[:80]!r}")
+        name = name.strip().lower()
+        found[name] = value.strip()
+    return found
+
+
+def _declared(digest: str | None) -> tuple[str, bytes] | None:
+    """Algorithm and bytes of a digest header, in base 32 or hex; None for one that can't be checked."""
+    kind, _, text = (digest or "").partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return None
+    size = hashlib.new(kind).digest_size
+    if len(text) == 2 * size:
+        return kind, bytes.fromhex(text)
+    return kind, base64.b32decode(text.upper() + "=" * (-len(text) % 8))
+
+
+def _check(digest: str | None, content: bytes, what: str) -> None:
+    declared = _declared(digest)
+    if declared and hashlib.new(declared[0], content).digest() != declared[1]:
+        raise ValueError(f"{what} does not match its digest")
+
+
 def read_record(record: bytes) -> dict:
-    """Parse one record; raise ValueError if a header, a length or the payload's digest is wrong."""
+    """Parse one record; raise ValueError if a header, a length or a digest is wrong.
+
+    Digests are optional and may use any usual algorithm. The payload of a stored HTTP
+    response is what follows its own headers. ``payload_digest`` is the payload's SHA-256;
+    for a revisit it is the declared one, if that is a SHA-256.
+    """
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
     if not found or not version.startswith("WARC/1."):
         raise ValueError(f"not a WARC record: {record[:40]!r}")
-    headers = {}
-    for line in lines:
-        name, colon, value = line.partition(":")
-        if not colon:
-            raise ValueError(f"not a WARC header: {line[:80]!r}")
-        headers[name.strip().lower()] = value.strip()
+    headers = _headers(lines)
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - headers.keys()
     if missing:
         raise ValueError(f"a record lacks {sorted(missing)}")
-    length = int(headers["content-length"])
+    length, name = int(headers["content-length"]), headers["warc-record-id"]
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"a record holds {len(rest) - 4} bytes and declares {length}")
-    body = rest[:length]
-    digest = base64.b32decode(headers["warc-payload-digest"].removeprefix("sha256:")).hex()
-    if headers["warc-type"] == "response" and hashlib.sha256(body).hexdigest() != digest:
-        raise ValueError(f"the payload of {headers['warc-record-id']} does not match its digest")
-
-    def page(name: str) -> int | None:
-        number = headers.get(name, "").removeprefix("<urn:page:").removesuffix(">")
-        return int(number) if number else None
+    body = payload = rest[:length]
+    _check(headers.get("warc-block-digest"), body, f"the block of {name}")
+    chunked = False
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = body.partition(b"\r\n\r\n")
+        chunked = b"transfer-encoding:" in http.lower()
+    revisit = headers["warc-type"] == "revisit"
+    digest = hashlib.sha256(payload).hexdigest()
+    if revisit:
+        declared = _declared(headers.get("warc-payload-digest"))
+        digest = declared[1].hex() if declared and declared[0] == "sha256" else None
+    elif not chunked and "warc-truncated" not in headers:  # else tools differ in what the digest covers
+        _check(headers.get("warc-payload-digest"), payload, f"the payload of {name}")
+
+    def page(header: str) -> int | None:
+        number = re.fullmatch(r"<urn:page:(-?\d+)>", headers.get(header, ""))
+        return int(number[1]) if number else None
 
     return {"page_id": page("warc-record-id"), "url": headers.get("warc-target-uri"),
             "record_type": headers["warc-type"], "refers_to": page("warc-refers-to"), "payload_digest": digest,
-            "payload_bytes": int(headers.get("x-payload-length", length)),
-            "payload": body if headers["warc-type"] == "response" else None}
+            "payload_bytes": int(headers.get("x-payload-length", len(payload))),
+            "payload": None if revisit else payload, "record_id": name.strip("<>")}
 
 
 def read_archive(content: bytes) -> Iterator[dict]:
@@ -113,7 +156,10 @@ def read_archive(content: bytes) -> Iterator[dict]:
             if at + 8 + size > len(view):
                 raise ValueError("the archive ends inside a skippable frame")
             if at == 0 and magic == DICTIONARY_MAGIC:
-                dictionary = zstandard.ZstdCompressionDict(bytes(view[8:8 + size]))
+                known = bytes(view[8:8 + size])
+                if known.startswith(zstandard.FRAME_HEADER):  # the dictionary may be compressed itself
+                    known = zstandard.ZstdDecompressor().decompressobj().decompress(known)
+                dictionary = zstandard.ZstdCompressionDict(known)
             at += 8 + size
             continue
         frame, parts = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj(), []
@@ -165,7 +211,10 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives in ``folder``, with its payload (null for revisits)."""
+    """Every record of the archives in ``folder``, whoever wrote them, with its payload (null for revisits).
+
+    ``page_id`` and ``refers_to`` are known for records that ``write_archives`` wrote; ``record_id`` always is.
+    """
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
         for batch in batches:

@@ -1,11 +1,14 @@
 """Page, archive, licence, token and vector operators on small made-up rows."""
 
+import base64
 import hashlib
 import os
+import struct
 
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 
 from foyer.llm import hilbert_neighbours, labelled_pages, licenses, page_text, sentencepiece_bpe, warc
 
@@ -65,6 +68,31 @@ def test_damaged_records_are_refused():
             warc.read_record(broken)
 
 
+def test_archives_of_other_tools_are_read():
+    # Made-up records in the forms that crawlers write.
+    http, body = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", b"<p>Hello</p>"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(content, *more, kind="response"):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1-2>", "WARC-Date: 2024-01-01T00:00:00Z",
+                 *more, f"Content-Length: {len(content)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + content + b"\r\n\r\n"
+
+    records = [record(b"software: x", "Content-Type: application/warc-fields", kind="warcinfo"),
+               record(http + body, "Content-Type: application/http;\r\n msgtype=response", f"WARC-Payload-Digest: sha1:{sha1}"),
+               record(body, f"WARC-Block-Digest: md5:{hashlib.md5(body).hexdigest()}", "WARC-Payload-Digest: other:1"),
+               record(http, "Content-Type: application/http", f"WARC-Payload-Digest: sha1:{sha1}", kind="revisit")]
+    words = b"HTTP/1.1 200 OK WARC-Type: response <p>" * 3
+    packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(words))
+    for stored in (words, zstandard.ZstdCompressor().compress(words)):
+        archive = struct.pack("<II", warc.DICTIONARY_MAGIC, len(stored)) + stored + b"".join(map(packer.compress, records))
+        got = [(r["record_type"], r["payload"], r["page_id"], r["record_id"]) for r in warc.read_archive(archive)]
+        assert got == [("warcinfo", b"software: x", None, "urn:uuid:1-2"), ("response", body, None, "urn:uuid:1-2"),
+                       ("response", body, None, "urn:uuid:1-2"), ("revisit", None, None, "urn:uuid:1-2")]
+    with pytest.raises(ValueError):
+        warc.read_record(records[1].replace(b"Hello", b"Hallo"))
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/c/COPYING", "text\n"
              "Licensed under the Apache License, Version 2.0."), ("a/b/c/y.py", None), ("z.py", "the of and"),

@@ -21,7 +21,7 @@ from foyer.llm.common import written
 CURVES = 24
 DIMENSIONS = 8  # of each projection
 BITS = 6  # of each coordinate on the curve
-RUNS = 40  # a query sees its run and the ones next to it, so at least 2 / RUNS of each order
+RUNS = 64  # a query sees its run and the ones next to it, so at least 2 / RUNS of each order
 RUN_PER_ANSWER = 4  # a run holds at least so many vectors for each answer asked for
 VECTORS_PER_BLOCK = 20_000  # most vectors compared in one task at a time, on average
 SEED = 7

@@ -53,7 +53,9 @@ def _java(pattern: str) -> str:
 def fold(col: Column | str) -> Column:
     """Case- and accent-insensitive comparison key (lower case, no accents)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(F.lower(c), ACCENTED + MARKS, UNACCENTED)
+    # Translating goes letter by letter; plain ASCII text has as many bytes as letters and needs none of it.
+    return F.when(F.octet_length(c) == F.char_length(c), F.lower(c)).otherwise(
+        F.translate(F.lower(c), ACCENTED + MARKS, UNACCENTED))
 
 
 def collapse_spaces(col: Column) -> Column:

@@ -43,7 +43,9 @@ def with_memo_matches(tx: DataFrame, memo_rules: DataFrame, key: str = "id",
         F.col("id").alias("memo_rule_id"), "payment_method_id", "method_name", "memo_pattern")
     rows = bounded_rows(rules.orderBy("memo_rule_id"), MAX_INLINE_RULES)
     if rows is not None:
-        return tx.withColumn(out, _inline_matches(F.col(memo), rows))
+        # A column of its own, so that a memo is folded once and not for every pattern.
+        return tx.withColumn(f"{out}_key", fold(F.col(memo))).withColumn(
+            out, _inline_matches(F.col(f"{out}_key"), rows)).drop(f"{out}_key")
     return _joined_matches(tx, rules, key, memo, out)
 
 
@@ -52,8 +54,16 @@ def _literal_backslash(pattern: Column) -> Column:
     return F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
 
 
-def _inline_matches(memo: Column, rows: list) -> Column:
-    folded = fold(memo)
+def each_match(matches: Column) -> Column:
+    """One row per match, and one with a null where there is none.
+
+    A plain ``explode`` would make Spark test first whether there are matches, which
+    runs all patterns twice. Drop the rows without a match afterwards.
+    """
+    return F.explode_outer(matches)
+
+
+def _inline_matches(folded: Column, rows: list) -> Column:
     candidates = [
         F.when(F.like(folded, _literal_backslash(fold(F.lit(r["memo_pattern"])))), F.struct(
             F.lit(r["memo_rule_id"]).cast("bigint").alias("memo_rule_id"),

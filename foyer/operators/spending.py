@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from foyer.functions.dates import month_end, month_start
 from foyer.functions.text import fold
-from foyer.operators.rules import with_memo_matches
+from foyer.operators.rules import each_match, with_memo_matches
 
 # Category and payment-method names with a meaning in the reports.
 UNCATEGORISED = "Non catégorisé"
@@ -39,7 +39,7 @@ def tag_payment_method(ledger: DataFrame, memo_rules: DataFrame) -> DataFrame:
     Ignored transactions are included; a NULL memo matches nothing.
     """
     return (with_memo_matches(ledger.select("id", "memo"), memo_rules)
-            .select("id", F.explode("memo_matches").alias("m"))
+            .select("id", each_match(F.col("memo_matches")).alias("m")).filter("m IS NOT NULL")
             .select("id", "m.memo_rule_id", "m.payment_method_id", "m.method_name"))
 
 
@@ -65,9 +65,10 @@ def resolve_category(ledger: DataFrame, memo_rules: DataFrame, payee_rules: Data
         "id", "account_id", "date", "amount", "is_expense", "memo", "clean_payee",
         "user_tag_category_id")
     matched = with_memo_matches(kept, memo_rules)
-    matches = F.explode_outer(F.slice("memo_matches", 1, 1)) if first_match_only else F.explode("memo_matches")
-    tagged = (matched.select("*", matches.alias("m"))
-              .drop("memo_matches", "memo"))
+    matches = F.slice("memo_matches", 1, 1) if first_match_only else F.col("memo_matches")
+    tagged = matched.select("*", each_match(matches).alias("m")).drop("memo_matches", "memo")
+    if not first_match_only:
+        tagged = tagged.filter("m IS NOT NULL")
     rules = payee_rules.select(
         F.col("id").alias("payee_rule_id"), fold(F.col("payee")).alias("payee_key"),
         F.col("is_expense").alias("rule_is_expense"), F.col("category_id").alias("rule_category_id"))

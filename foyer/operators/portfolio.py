@@ -164,19 +164,19 @@ def valued_positions(trades: DataFrame, bars: DataFrame, as_of: dt.date, carry_c
     sale, both are NULL until the next purchase, unless ``carry_cost`` keeps the
     average cost known on the day of the sale.
     """
-    positions = _interval_quotes(_positions_with_cost(trades, as_of, carry_cost), bars)
     qty = F.col("total_quantity")
-    unit_exact = _exact_ratio(F.col("cost_sum"), F.col("quantity_sum"))
-    cost_exact = _exact_ratio(qty * F.col("cost_sum"), F.col("quantity_sum"))
+    # A position's cost is the same on all days of its interval, so it is worked out before the quotes join in.
+    costed = _positions_with_cost(trades, as_of, carry_cost).select(
+        "account_id", "isin", "valid_from", "valid_to", "total_quantity",
+        _exact_ratio(F.col("cost_sum"), F.col("quantity_sum")).alias("unit_cost_exact"),
+        _exact_ratio(qty * F.col("cost_sum"), F.col("quantity_sum")).cast("decimal(36,12)").alias("cost_exact"),
+        F.try_divide(F.col("cost_sum").cast("double"), F.col("quantity_sum").cast("double")).alias("unit_cost"))
     value = qty * F.col("close_price")
-    unit = F.try_divide(F.col("cost_sum").cast("double"), F.col("quantity_sum").cast("double"))
-    gain_rate = F.try_subtract(F.try_divide(F.col("close_price").cast("double"), unit), F.lit(1.0))
-    return positions.select(
-        "date", "account_id", "isin", "total_quantity", "open_price", "close_price",
-        unit_exact.alias("unit_cost_exact"), cost_exact.alias("cost_exact"),
-        _exact_ratio(value * F.col("quantity_sum") - qty * F.col("cost_sum"), F.col("quantity_sum"))
-        .alias("gain_exact"),
-        cost_exact.cast("double").alias("cost"), value.alias("value"), gain_rate.alias("gain_rate"))
+    gain_rate = F.try_subtract(F.try_divide(F.col("close_price").cast("double"), F.col("unit_cost")), F.lit(1.0))
+    return _interval_quotes(costed, bars).select(
+        "date", "account_id", "isin", "total_quantity", "open_price", "close_price", "unit_cost_exact", "cost_exact",
+        (value.cast("decimal(28,4)") - F.col("cost_exact")).alias("gain_exact"),
+        F.col("cost_exact").cast("double").alias("cost"), value.alias("value"), gain_rate.alias("gain_rate"))
 
 
 def _round_money(c: Column) -> Column:

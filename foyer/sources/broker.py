@@ -95,7 +95,9 @@ def broker_account_id(landed: DataFrame) -> DataFrame:
 
 def export_rows(files: DataFrame) -> DataFrame:
     """Data rows of parsed exports as raw text, columns taken by header name."""
-    return files.select("path", "modified_at", "account_id", F.explode("rows").alias("r")).select(
+    # A plain explode makes Spark add a filter that parses the whole file again for every field of every line.
+    exploded = files.select("path", "modified_at", "account_id", F.explode_outer("rows").alias("r"))
+    return exploded.filter(F.col("r").isNotNull()).select(
         "path", "modified_at", "r.line", "account_id", *[f"r.{c}" for _, c in COLUMNS])
 
 

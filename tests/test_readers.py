@@ -4,8 +4,10 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
+from foyer import jobs
 from foyer.functions.numbers import parse_french_amount
 from foyer.functions.text import fold
 from foyer.operators import constraints, loaders, portfolio, spending, statements, summary
@@ -187,3 +189,15 @@ def test_the_average_cost_can_be_carried_past_a_sale(spark):
     for carry, cost in ((False, None), (True, 6.0)):
         valued = portfolio.valued_positions(trades, bars, dt.date(2024, 1, 9), carry)
         assert [r.cost for r in valued.orderBy("date").collect()] == [8.0, cost]
+
+
+@pytest.mark.parametrize("job, rows", [
+    ("broker_rows", 4),
+])
+def test_exports_are_split_into_lines_only_once(spark, tmp_path, capsys, job, rows):
+    landed(spark, {"to_process/a.csv": EXPORT}).write.parquet(os.fspath(tmp_path / "landed_files.parquet"))
+    found = getattr(jobs, job)(spark, os.fspath(tmp_path))
+    assert found.count() == rows
+    found.explain()
+    # Each column is looked up in the header at two places of the plan, and nowhere again in a filter on the files.
+    assert capsys.readouterr().out.count("array_position") <= 2 * len(broker.COLUMNS)

@@ -196,6 +196,7 @@ def test_the_average_cost_can_be_carried_past_a_sale(spark):
     ("derive_securities", 2),
     ("classify_operations", 3),
     ("parse_amount", 3),
+    ("price_operations", 3),
 ])
 def test_exports_are_split_into_lines_only_once(spark, tmp_path, capsys, job, rows):
     landed(spark, {"to_process/a.csv": EXPORT}).write.parquet(os.fspath(tmp_path / "landed_files.parquet"))

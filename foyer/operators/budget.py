@@ -6,9 +6,9 @@ running amount paid; each due is settled by the first payment whose running
 total covers it (first in, first out), so one large payment can settle
 several dues and a partial one settles none.
 
-Plan shape: the assignment is an equi-join on (folded payee, direction) with
-a date-range condition; the best plan per transaction is an aggregate on the
-join key plus the transaction id, which reuses the join's partitioning.
+Plan shape: the best plan is worked out once for each payee, direction and
+month (day by day where a plan starts or ends), so the assignment is an
+equi-join with one row per month, however many plans share a payee.
 Payments are summed per plan and day before the running total, so a window
 holds at most one row per day however many transactions a plan has.
 Settlement merges dues and payments of a plan into one series ordered by
@@ -56,21 +56,42 @@ def expand_plans(plans: DataFrame, as_of: dt.date) -> DataFrame:
         (F.col("amount") * (F.col("j") + 1)).cast("decimal(28,2)").alias("total_due_amount"))
 
 
+def _preferred_plans(plans: DataFrame, as_of: dt.date) -> DataFrame:
+    """The plan that payments of a payee, direction and month go to: ``payee_key, is_expense, month, whole, days``.
+
+    ``whole`` is the best plan of those that run through the whole month, and
+    ``days`` maps days to the best one of those that start or end in it.
+    """
+    day, start, last = F.col("day"), F.col("start_date"), F.col("last_date")
+    first_month, last_month = F.trunc(start, "MM"), F.trunc(last, "MM")
+    one_month = F.make_interval(months=F.lit(1))
+    edges = F.when(first_month == last_month, F.sequence(start, last)).otherwise(
+        F.concat(F.sequence(start, F.last_day(start)), F.sequence(last_month, last)))
+    between = F.when(F.add_months(first_month, 1) < last_month, F.sequence(
+        F.add_months(first_month, 1), F.add_months(last_month, -1), one_month)).otherwise(F.array().cast("array<date>"))
+    running = plans.select(
+        fold(F.col("payee")).alias("payee_key"), "is_expense", "start_date",
+        F.coalesce(F.add_months("end_date", 1), F.lit(as_of).cast("date")).alias("last_date"),
+        F.struct(F.col("end_date").isNotNull().alias("has_end"), F.col("end_date").alias("plan_end"),
+                 F.col("id").alias("plan_id")).alias("plan")).filter(start <= last)
+    periods = running.select("payee_key", "is_expense", "plan", F.explode(F.concat(
+        F.transform(edges, lambda d: F.struct(d.alias("day"), F.lit(False).alias("is_month"))),
+        F.transform(between, lambda d: F.struct(d.alias("day"), F.lit(True).alias("is_month"))))).alias("p"))
+    best = periods.groupBy("payee_key", "is_expense", "p.day", "p.is_month").agg(F.min("plan").alias("plan"))
+    return best.groupBy("payee_key", "is_expense", F.trunc(day, "MM").alias("month")).agg(
+        F.min(F.when(F.col("is_month"), F.col("plan"))).alias("whole"),
+        F.map_from_entries(F.collect_list(F.when(~F.col("is_month"), F.struct("day", "plan")))).alias("days"))
+
+
 def _assigned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """The plan each transaction pays: ``transaction_id, plan_id, date, amount``."""
-    p = plans.select(
-        F.col("id").alias("plan_id"), fold(F.col("payee")).alias("payee_key"),
-        F.col("is_expense"), "start_date",
-        F.coalesce(F.add_months("end_date", 1), F.lit(as_of).cast("date")).alias("last_date"),
-        F.col("end_date").alias("plan_end"))
     tx = ledger.select(
         F.col("id").alias("transaction_id"), fold(F.col("clean_payee")).alias("payee_key"),
-        "is_expense", "date", "amount")
-    matched = tx.join(p, ["payee_key", "is_expense"]).filter(
-        F.col("date").between(F.col("start_date"), F.col("last_date")))
-    preference = F.struct(F.col("plan_end").isNotNull().alias("has_end"), F.col("plan_end"), F.col("plan_id"))
-    best = matched.groupBy("payee_key", "is_expense", "transaction_id", "date", "amount").agg(
-        F.min(preference).alias("pick"))
+        "is_expense", F.trunc("date", "MM").alias("month"), "date", "amount")
+    key = ["payee_key", "is_expense", "month"]
+    matched = tx.join(_preferred_plans(plans, as_of), key).withColumn(
+        "plan", F.least("whole", F.try_element_at("days", F.col("date")))).filter(F.col("plan").isNotNull())
+    best = matched.groupBy(*key, "transaction_id", "date", "amount").agg(F.min("plan").alias("pick"))
     return best.select("transaction_id", F.col("pick.plan_id").alias("plan_id"), "date", "amount")
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from foyer.functions.dates import ofx_date
@@ -136,3 +137,32 @@ def test_monthly_details_withdrawal_and_unmatched_memo(spark):
     assert got == [(3, 1, 6, 5), (4, 2, 2, 2), (7, 1, 1, 1), (7, 3, 1, 1)]
     dropped = {r.id: r.matches for r in spending.memos_without_method(ledger, memo).collect()}
     assert dropped == {6: 0, 7: 2}
+
+
+def _plans_of_one_payee(spark):
+    """Plans that share a payee, and payments of it on days when other plans are the best."""
+    def day(month, d=1):
+        return dt.date(2024, month, d)
+
+    plans = spark.createDataFrame(
+        [(1, "Café", True, Decimal(5), day(1, 10), day(3, 20), 1, "monthly"), (2, "CAFE", True, Decimal(5), day(3, 5), day(6, 15), 1, "monthly"),
+         (3, "cafe", True, Decimal(5), day(8, 12), None, 1, "monthly"), (4, "cafe", True, Decimal(5), day(8, 12), None, 1, "monthly"),
+         (5, "cafe", False, Decimal(5), day(1), None, 1, "monthly"), (6, "cafe", True, Decimal(5), day(12, 30), None, 1, "monthly")],
+        "id long, payee string, is_expense boolean, amount decimal(18,2), start_date date, end_date date, due_day int, frequency string")
+    days = [day(1, 9), day(1, 10), day(2, 1), day(4, 20), day(4, 21), day(7, 15), day(7, 16), day(8, 11), day(8, 12), day(10), day(11, 30), day(12)]
+    ledger = spark.createDataFrame([(i, "CAFÉ", True, d, Decimal(1)) for i, d in enumerate(days)],
+                                   "id long, clean_payee string, is_expense boolean, date date, amount decimal(18,2)")
+    return plans, ledger
+
+
+@pytest.mark.parametrize("report", [budget.match_planned_payments])
+def test_payments_are_not_paired_with_every_plan_of_their_payee(spark, capsys, report):
+    report(*_plans_of_one_payee(spark), dt.date(2024, 11, 30)).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("start_date" in line for line in joins)
+
+
+def test_payments_go_to_the_best_plan_of_their_day(spark):
+    found = budget.match_planned_payments(*_plans_of_one_payee(spark), dt.date(2024, 11, 30))
+    assert [(r.transaction_id, r.plan_id) for r in found.orderBy("transaction_id").collect()] == [
+        (1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (8, 3), (9, 3), (10, 3)]

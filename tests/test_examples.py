@@ -155,7 +155,7 @@ def _plans_of_one_payee(spark):
     return plans, ledger
 
 
-@pytest.mark.parametrize("report", [budget.match_planned_payments])
+@pytest.mark.parametrize("report", [budget.match_planned_payments, budget.planned_transactions_history])
 def test_payments_are_not_paired_with_every_plan_of_their_payee(spark, capsys, report):
     report(*_plans_of_one_payee(spark), dt.date(2024, 11, 30)).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]

@@ -213,7 +213,8 @@ def securities_wallet_evolution(trades: DataFrame, bars: DataFrame, instruments:
     """
     valued = valued_positions(trades, bars, as_of, carry_cost)
     names = instruments.select("isin", "name", "type")
-    out = valued.join(portfolio_days(valued), ["date"]).join(names, ["isin"])
+    # One row per quote day, so it is sent to the positions, which are many, instead of shuffling them by date.
+    out = valued.join(F.broadcast(portfolio_days(valued)), ["date"]).join(names, ["isin"])
     gain = F.col("gain_exact")
     return out.select(
         "date", "account_id", "isin", "name", "type", "total_quantity",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foyer.functions.dates import ofx_date
 from foyer.functions.numbers import parse_fee, parse_french_amount
 from foyer.functions.text import unescape
-from foyer.operators import budget, cleaning, loans, spending
+from foyer.operators import budget, cleaning, loans, portfolio, spending
 
 
 def _rules(spark, payees):
@@ -166,3 +166,21 @@ def test_payments_go_to_the_best_plan_of_their_day(spark):
     found = budget.match_planned_payments(*_plans_of_one_payee(spark), dt.date(2024, 11, 30))
     assert [(r.transaction_id, r.plan_id) for r in found.orderBy("transaction_id").collect()] == [
         (1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (8, 3), (9, 3), (10, 3)]
+
+
+def test_valued_positions_stay_in_place_when_day_totals_join(spark, capsys):
+    day = dt.date(2024, 1, 2)
+    trades = spark.createDataFrame([(1, 7, "A", day, "purchase", 2, Decimal(3))], "id long, account_id long, isin string, "
+                                   "date date, operation_type string, quantity int, net_unit_price decimal(18,4)")
+    bars = spark.createDataFrame([("A", day, Decimal(3), Decimal(6))], "isin string, date date, open_price decimal(18,4), "
+                                 "close_price decimal(18,4)")
+    names = spark.createDataFrame([("A", "FUND A", "fund")], "isin string, name string, type string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent around
+    try:
+        found = portfolio.securities_wallet_evolution(trades, bars, names, day)
+        found.explain()
+        assert [(r.capital_value, r.capital_rate, r.global_gain_rate) for r in found.collect()] == [(12, 1.0, 1.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [date#" in capsys.readouterr().out

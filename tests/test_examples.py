@@ -40,6 +40,12 @@ def test_longest_match_and_ties(spark):
     assert found == {"PAIEMENT NATION_12 PARIS": "NATION_12", "ABX": "AB", "zz": None}
 
 
+def test_labels_are_matched_without_sorting_them_in_memory(spark, capsys):
+    ledger = spark.createDataFrame([(1, "PAIEMENT NATION_12 PARIS")], "id long, payee string")
+    cleaning.match_known_payee(ledger, _rules(spark, ["NATION_12"])).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_payee_dictionary_rank(spark):
     rules = _rules(spark, ["BB", "AAA", "AA", "É", "AA", "Z "])
     ranks = {r.payee: (r.byte_length, r.rank) for r in cleaning.payee_dictionary(rules).collect()}

@@ -65,3 +65,15 @@ def test_the_full_pass_gives_the_same_for_any_portions_and_after_a_restart(spark
              "a.csv": ("csv", "success", 2), "broken[1].ofx": ("ofx", "failed", 0)}
     repaired = first | {"broken[1].ofx": ("ofx", "success", 1)}
     assert run("together", None) == run("apart", 2) == (first, repaired, 2, 2)
+
+
+def test_reading_what_was_appended_runs_no_job_before_the_rows_are_used(spark, tmp_path):
+    store = Store(spark, None, os.fspath(tmp_path))
+    store.append("currencies", spark.createDataFrame([("EUR", "euro", "€")], store.schema("currencies")))
+    spark.sparkContext.setJobGroup("store-reads", "reads of a store")
+    try:
+        appended = store.read("currencies")
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("store-reads")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.code_key for r in appended.collect()] == ["EUR"]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from compare import data_dir
 from foyer.plans import ingest
 from foyer.plans.store import Store
@@ -67,6 +68,19 @@ def test_the_full_pass_gives_the_same_for_any_portions_and_after_a_restart(spark
     assert run("together", None) == run("apart", 2) == (first, repaired, 2, 2)
 
 
+@pytest.mark.parametrize("stream, name", [
+    (stream_bank_statements, "a.OFX"),
+])
+def test_a_stream_only_spends_portions_on_its_own_kind_of_file(spark, tmp_path, stream, name):
+    inbox, store = tmp_path / "landing" / "to_process", Store(spark, data_dir("sf0.001"), os.fspath(tmp_path / "store"))
+    inbox.mkdir(parents=True)
+    for file in ("a.OFX", "a.CSV", "notes.txt", "scan.pdf"):
+        (inbox / file).write_text("made up for the test")
+    stream(spark, os.fspath(tmp_path / "landing"), store, os.fspath(tmp_path / "checkpoint"), 1).awaitTermination()
+    assert [r.path for r in store.read("file_status").collect()] == [f"to_process/{name}"]
+    assert len(os.listdir(tmp_path / "store" / "file_status")) == 1
+
+
 def test_reading_what_was_appended_runs_no_job_before_the_rows_are_used(spark, tmp_path):
     store = Store(spark, None, os.fspath(tmp_path))
     store.append("currencies", spark.createDataFrame([("EUR", "euro", "€")], store.schema("currencies")))

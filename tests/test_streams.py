@@ -7,7 +7,7 @@ import pytest
 from compare import data_dir
 from foyer.plans import ingest
 from foyer.plans.store import Store
-from foyer.streaming.inbox_stream import stream_bank_statements, stream_process_inbox
+from foyer.streaming.inbox_stream import stream_bank_statements, stream_broker_exports, stream_process_inbox
 
 # Made-up statement for the test, with one transaction.
 STATEMENT = ("<OFX><DTSERVER>20240315120000<STMTRS><CURDEF>EUR<BANKID>99999<ACCTID>99999999999<ACCTTYPE>CHECKING"
@@ -70,6 +70,7 @@ def test_the_full_pass_gives_the_same_for_any_portions_and_after_a_restart(spark
 
 @pytest.mark.parametrize("stream, name", [
     (stream_bank_statements, "a.OFX"),
+    (stream_broker_exports, "a.CSV"),
 ])
 def test_a_stream_only_spends_portions_on_its_own_kind_of_file(spark, tmp_path, stream, name):
     inbox, store = tmp_path / "landing" / "to_process", Store(spark, data_dir("sf0.001"), os.fspath(tmp_path / "store"))

@@ -91,6 +91,19 @@ def test_duplicate_lines_match_all_pairs(spark, rows):
     assert shorter[0] == rows[0][1] and shorter[900] is None and len(shorter[905]) == 0
 
 
+def test_only_lines_that_may_be_asked_for_are_sent(spark):
+    lines = spark.range(20_000).selectExpr("id DIV 10 AS doc_id", "CAST(id % 10 AS int) AS line", "'text' AS content")
+    asked = lines.filter("doc_id % 100 = 7").selectExpr("struct(doc_id, line) AS first")
+    sent = {(r.doc_id, r.line) for r in line_dedup.perhaps_asked(lines, asked).collect()}
+    assert {(i, at) for i in range(7, 2000, 100) for at in range(10)} <= sent and len(sent) < 300
+    assert line_dedup.perhaps_asked(lines, asked.limit(0)).count() == 0
+
+
+def test_all_blanks_inside_lines_part_words(spark):
+    docs = frame(spark, [(1, "a\tb\rc\fd\ve\nx", "s"), (2, "A b C d E", "s")])
+    assert [tuple(r) for r in line_dedup.near_duplicate_lines(docs).collect()] == [(2, 0, 1, 0)]
+
+
 def test_packing_is_whole_and_without_conflicts(spark, rows):
     packed = packing.pack_documents(frame(spark, rows), capacity=200, docs_per_group=30).toPandas()
     words = {i: len(re.findall(r"\S+", t or "")) for i, t, _ in rows}

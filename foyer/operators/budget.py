@@ -84,7 +84,7 @@ def _preferred_plans(plans: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def _assigned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """The plan each transaction pays: ``transaction_id, plan_id, date, amount``."""
+    """The plan each transaction pays: ``payee_key, is_expense, month, transaction_id, plan_id, date, amount``."""
     tx = ledger.select(
         F.col("id").alias("transaction_id"), fold(F.col("clean_payee")).alias("payee_key"),
         "is_expense", F.trunc("date", "MM").alias("month"), "date", "amount")
@@ -92,19 +92,15 @@ def _assigned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> D
     matched = tx.join(_preferred_plans(plans, as_of), key).withColumn(
         "plan", F.least("whole", F.try_element_at("days", F.col("date")))).filter(F.col("plan").isNotNull())
     best = matched.groupBy(*key, "transaction_id", "date", "amount").agg(F.min("plan").alias("pick"))
-    return best.select("transaction_id", F.col("pick.plan_id").alias("plan_id"), "date", "amount")
+    return best.select(*key, "transaction_id", F.col("pick.plan_id").alias("plan_id"), "date", "amount")
 
 
-def _daily_payments(assigned: DataFrame) -> DataFrame:
-    """One row per plan and payment day: its first payment by id and the plan's running total paid."""
-    daily = assigned.groupBy("plan_id", "date").agg(
-        F.sum("amount").alias("day_amount"), F.min(F.struct("transaction_id", "amount")).alias("first"))
+def _daily_totals(assigned: DataFrame) -> DataFrame:
+    """One row per plan and payment day, with the plan's running total paid."""
+    daily = assigned.groupBy("plan_id", "date").agg(F.sum("amount").alias("day_amount"))
     running = Window.partitionBy("plan_id").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return daily.select(
-        F.col("first.transaction_id").alias("transaction_id"), "plan_id", "date",
-        F.col("first.amount").alias("paid_amount"),
-        F.sum("day_amount").over(running).cast("decimal(28,2)").alias("total_paid_amount"))
+    return daily.select("plan_id", "date", F.sum("day_amount").over(running).cast("decimal(28,2)").alias("total_paid_amount"))
 
 
 def match_planned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
@@ -117,48 +113,53 @@ def match_planned_payments(plans: DataFrame, ledger: DataFrame, as_of: dt.date)
     smallest id.  Rows of one date share one running total.
     """
     assigned = _assigned_payments(plans, ledger, as_of)
-    totals = _daily_payments(assigned).select("plan_id", "date", "total_paid_amount")
-    return assigned.join(totals, ["plan_id", "date"]).select(
+    return assigned.join(_daily_totals(assigned), ["plan_id", "date"]).select(
         "transaction_id", "plan_id", "date", F.col("amount").alias("paid_amount"), "total_paid_amount")
 
 
-def settle_dues(dues: DataFrame, payments: DataFrame) -> DataFrame:
+def _days_paid(assigned: DataFrame) -> DataFrame:
+    """One row per plan and payment day: what was paid, and the day's first payment by id.
+
+    A plan has one payee and direction, so its payments of a month are together already and needn't be sent again.
+    """
+    return assigned.groupBy("payee_key", "is_expense", "month", "plan_id", "date").agg(
+        F.sum("amount").alias("day_amount"), F.min(F.struct("transaction_id", "amount")).alias("first"))
+
+
+def settle_dues(dues: DataFrame, days: DataFrame) -> DataFrame:
     """Attach to each due the first payment whose running total covers it.
 
-    Dues and payments of a plan are merged into one series ordered by running
+    Dues and payment days of a plan are merged into one series ordered by running
     amount (a due before a payment of the same amount, payments by date then
     id); each due takes the next payment after it in that series.  Running
     paid totals never decrease along payment order, so that payment is the
-    earliest one covering the due.
+    earliest one covering the due.  The running totals are worked out in the
+    same series, so a plan's rows are brought together once.
     """
     due_rows = dues.select(
-        "plan_id", F.col("total_due_amount").alias("level"), F.lit(0).alias("kind"),
-        F.lit(None).cast("date").alias("pay_date"), F.lit(None).cast("bigint").alias("pay_id"),
-        F.struct("payee", "is_expense", "due_month_last_day", "due_amount", "total_due_amount").alias("due"),
-        F.lit(None).cast("struct<date:date,transaction_id:bigint,paid_amount:decimal(18,2),"
-                         "total_paid_amount:decimal(28,2)>").alias("payment"))
-    pay_rows = payments.select(
-        "plan_id", F.col("total_paid_amount").cast("decimal(28,2)").alias("level"), F.lit(1).alias("kind"),
-        F.col("date").alias("pay_date"), F.col("transaction_id").alias("pay_id"),
-        F.lit(None).cast(due_rows.schema["due"].dataType).alias("due"),
-        F.struct("date", "transaction_id", F.col("paid_amount").cast("decimal(18,2)").alias("paid_amount"),
-                 "total_paid_amount").alias("payment"))
-    series = due_rows.unionByName(pay_rows)
+        "plan_id", "payee", "is_expense", "due_month_last_day", "due_amount", "total_due_amount")
+    pay_rows = days.select("plan_id", "date", "day_amount", F.col("first.transaction_id").alias("transaction_id"),
+                           F.col("first.amount").cast("decimal(18,2)").alias("paid_amount"))
+    series = due_rows.unionByName(pay_rows, allowMissingColumns=True)
+    # All rows of a date share one total, and dues have no date.
+    by_date = Window.partitionBy("plan_id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    is_due = F.col("date").isNull()
+    paid = series.withColumn("total_paid_amount", F.sum("day_amount").over(by_date).cast("decimal(28,2)"))
     # Scanning the series backwards, the next payment is the last one seen so
     # far: a running frame, linear in the plan's history.
     backwards = Window.partitionBy("plan_id").orderBy(
-        F.desc("level"), F.desc("kind"), F.desc_nulls_last("pay_date"), F.desc_nulls_last("pay_id")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    settled = series.withColumn("settled_by", F.last("payment", ignorenulls=True).over(backwards))
-    return settled.filter(F.col("kind") == 0).select("plan_id", "due.*", "settled_by")
+        F.desc(F.when(is_due, F.col("total_due_amount")).otherwise(F.col("total_paid_amount"))), F.asc(is_due),
+        F.desc("date"), F.desc("transaction_id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    payment = F.when(~is_due, F.struct("date", "transaction_id", "paid_amount", "total_paid_amount"))
+    settled = paid.withColumn("settled_by", F.last(payment, ignorenulls=True).over(backwards))
+    return settled.filter(is_due).select(*due_rows.columns, "settled_by")
 
 
 def planned_transactions_history(plans: DataFrame, ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Running due versus paid per plan, and when and how each due was settled."""
     dues = expand_plans(plans, as_of)
     # Payments of one day share one running total, so only the day's first can settle a due.
-    payments = _daily_payments(_assigned_payments(plans, ledger, as_of))
-    settled = settle_dues(dues, payments)
+    settled = settle_dues(dues, _days_paid(_assigned_payments(plans, ledger, as_of)))
     paid_month = month_end(F.col("settled_by.date"))
     status = (F.when(F.col("settled_by").isNull(), F.lit(PENDING))
               .when(paid_month == F.col("due_month_last_day"), F.lit(PAID))

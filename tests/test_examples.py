@@ -168,6 +168,11 @@ def test_payments_are_not_paired_with_every_plan_of_their_payee(spark, capsys, r
     assert joins and not any("start_date" in line for line in joins)
 
 
+def test_dues_and_payments_of_a_plan_are_brought_together_once(spark, capsys):
+    budget.planned_transactions_history(*_plans_of_one_payee(spark), dt.date(2024, 11, 30)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(plan_id") == 1
+
+
 def test_payments_go_to_the_best_plan_of_their_day(spark):
     found = budget.match_planned_payments(*_plans_of_one_payee(spark), dt.date(2024, 11, 30))
     assert [(r.transaction_id, r.plan_id) for r in found.orderBy("transaction_id").collect()] == [

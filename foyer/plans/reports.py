@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from foyer.operators import balances, budget, loans, portfolio, spending, summary
 from foyer.plans.store import Store
+from foyer.session import shuffles_removed
 
 INPUTS = ("ledger_entries", "memo_rules", "payee_rules", "spend_categories", "recurring_plans", "loan_terms",
           "security_trades", "daily_bars", "instruments", "balance_snapshots", "bank_accounts")
@@ -32,7 +33,8 @@ def publish_reports(store: Store, as_of: dt.date, label: str = "publish") -> Dat
     written: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        written[name] = store.replace(name, df, label)
+        with shuffles_removed(store.spark):  # those of all reports would fill the disks together
+            written[name] = store.replace(name, df, label)
         return written[name]
 
     monthly = publish("transactions_monthly_details", spending.transactions_monthly_details(
@@ -49,6 +51,7 @@ def publish_reports(store: Store, as_of: dt.date, label: str = "publish") -> Dat
     income_expense = spending.monthly_income_expense(monthly, t["bank_accounts"], t["spend_categories"])
     publish("global_finance_data_15_month", summary.global_finance_data(history, income_expense, schedule, as_of))
     spark = store.spark
-    counts = [(name, written[name].count()) for name in REPORTS]
+    with shuffles_removed(spark):
+        counts = [(name, written[name].count()) for name in REPORTS]
     return spark.createDataFrame(counts, "report string, rows bigint").select(
         "report", F.col("rows").cast("bigint"))

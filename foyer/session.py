@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,10 @@ DEFAULT_CONF = {
 }
 
 
+# Has Spark remove a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[8]", app: str = "foyer",
                   shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's defaults.
@@ -69,3 +75,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query that ends inside this block.
+
+    Otherwise they stay until the driver collects its garbage, so the queries of a
+    long job fill the disks together. Meant for results that are written and read
+    back: running the same DataFrame again would repeat its work.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)

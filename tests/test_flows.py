@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,16 @@ def test_publish_reports_counts(spark):
     assert set(counts) == set(reports.REPORTS)
     assert counts["transactions_monthly_details"] == store.read("transactions_monthly_details").count()
     assert os.path.isdir(store.root)
+
+
+def test_published_reports_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for top in folders for folder, _, names in os.walk(top) for f in names if f.startswith("shuffle_") and f.endswith(".data")}
+
+    before = shuffle_files()
+    reports.publish_reports(_store(spark, data_dir("sf0.001")), dt.date(2026, 12, 31))
+    end = time.monotonic() + 20  # Spark removes them in the background
+    while (left := shuffle_files() - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left

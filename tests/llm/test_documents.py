@@ -1,12 +1,16 @@
 """Text operators against brute force, on small made-up documents with odd rows."""
 
+import os
 import re
+import time
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foyer.llm import exact_dedup, line_dedup, packing, quality_attention, shingle_join
+from foyer.llm.common import written
 
 # Extra columns bear names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, digest string, component_id long, removed_lines string"
@@ -162,3 +166,16 @@ def test_empty_tables_give_empty_results(spark):
     assert exact_dedup.exact_duplicates(none).count() == 0
     assert line_dedup.line_duplicates_by_document(none).count() == 0
     assert packing.pack_documents(none).count() == 0
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for top in folders for _, _, names in os.walk(top) for f in names if f.startswith("shuffle_") and f.endswith(".data")}
+
+    before = shuffle_files()
+    counted = written(spark.range(100).groupBy((F.col("id") % 7).alias("rest")).count(), "counted")
+    end = time.monotonic() + 20  # Spark removes them in the background
+    while (left := shuffle_files() - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left and {r["rest"] for r in counted.collect()} == set(range(7))
